@@ -17,16 +17,24 @@ def year_bounds(df: DataFrame, col: str = "year") -> DataFrame:
     return df.agg(F.min(col).alias("min_year"), F.max(col).alias("max_year"))
 
 
-def year_spine(regions: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Every region times every year from ``min_year`` to ``max_year`` inclusive.
+def bounds_of(bounds: DataFrame) -> tuple[int, int] | None:
+    """The ``(min_year, max_year)`` of a one-row bounds table; None when empty."""
+    row = bounds.first()
+    if row is None or row["min_year"] is None:
+        return None
+    return int(row["min_year"]), int(row["max_year"])
 
-    ``bounds`` is a one-row table, so the product is a broadcast nested loop
-    over one row: each region row fans out to its years in the same task. No
-    bounds (empty input) gives an empty spine.
+
+def year_spine(regions: DataFrame, years: tuple[int, int] | None) -> DataFrame:
+    """Every region times every year from ``years[0]`` to ``years[1]`` inclusive.
+
+    Each region row fans out to its years in place (``explode`` of a
+    sequence), so no join is needed. No years gives an empty spine.
     """
-    years = bounds.filter(F.col("min_year").isNotNull()).select(
-        F.explode(F.sequence(F.col("min_year"), F.col("max_year"))).alias("year"))
-    return regions.crossJoin(F.broadcast(years))
+    if years is None:
+        return regions.select("region_code", F.lit(None).cast("int").alias("year")).limit(0)
+    lo, hi = years
+    return regions.select("region_code", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("year"))
 
 
 def forward_fill(df: DataFrame, cols: Sequence[str], by: Sequence[str], order: str) -> DataFrame:
@@ -43,28 +51,25 @@ def forward_fill(df: DataFrame, cols: Sequence[str], by: Sequence[str], order: s
     return df.withColumns(out)
 
 
-def densify_years(counts: DataFrame, regions: DataFrame, bounds: DataFrame,
+def densify_years(counts: DataFrame, regions: DataFrame, years: tuple[int, int] | None,
                   seed_from_history: bool = False) -> DataFrame:
     """Align yearly counts to a full region-by-year grid with forward fill.
 
     ``counts`` has one row per ``(region_code, year)`` with ``population``.
-    By default only counts inside the spine seed the fill, so years before
-    ``min_year`` are ignored; with ``seed_from_history`` the latest earlier
-    count seeds it. Adds ``carried``: whether the value came from an earlier year.
+    By default only counts inside the spine seed the fill, so years before the
+    first are ignored; with ``seed_from_history`` the latest earlier count
+    seeds it. Adds ``carried``: whether the value came from an earlier year.
+    The spine is regions x years, a small table, so the window per region is cheap.
     """
-    spine = year_spine(regions, bounds)
-    if seed_from_history:
+    spine = year_spine(regions, years)
+    base = (spine.join(counts, ["region_code", "year"], "left")
+            .select("region_code", "year", "population", F.lit(True).alias("_spine")))
+    if seed_from_history and years is not None:
         # Earlier counts join the fill as extra rows and are dropped after it.
-        lo = bounds.select("min_year")
-        history = (counts.join(F.broadcast(lo), F.col("year") < F.col("min_year"))
+        history = (counts.filter(F.col("year") < F.lit(years[0]))
                    .select("region_code", "year", "population", F.lit(False).alias("_spine")))
-        base = (spine.join(counts, ["region_code", "year"], "left")
-                .select("region_code", "year", "population", F.lit(True).alias("_spine")))
-        filled = forward_fill(base.unionByName(history), ["population"], ["region_code"], "year")
-        filled = filled.filter("_spine").drop("_spine")
-    else:
-        filled = forward_fill(spine.join(counts, ["region_code", "year"], "left"),
-                              ["population"], ["region_code"], "year")
+        base = base.unionByName(history)
+    filled = forward_fill(base, ["population"], ["region_code"], "year").filter("_spine")
     return filled.select(
         "region_code", "year", "population",
         F.when(F.col("population").isNotNull(), F.col("population_from") < F.col("year")).alias("carried"))

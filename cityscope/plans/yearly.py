@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityscope.functions import weighted_score
-from cityscope.operators.align import densify_years, distinct_regions, year_bounds
+from cityscope.operators.align import bounds_of, densify_years, distinct_regions, year_bounds
 from cityscope.operators.clean import census_counts
 from cityscope.operators.joins import join_region_year
 from cityscope.plans.inputs import census_rows, clean_weather_rows, mapped_areas, mapped_readings
+from cityscope.operators.quality import expect_between, expect_column, expect_not_null, profile, row_counts, validate
+from cityscope.session import fresh_dir
+from cityscope.sinks.tables import export_query_csv, register_table, write_partitioned
 from cityscope.tables import read_table
 
 # Weights of the yearly index terms, in the order they are added.
@@ -25,7 +28,7 @@ YEARLY_COLUMNS = ["region_code", "year", "id", "dt", "osm_id", "population", "te
 
 def yearly_spine(readings: DataFrame, census: DataFrame, seed_from_history: bool = False) -> DataFrame:
     """Census regions x reading years, population filled forward (see ``densify_years``)."""
-    return densify_years(census_counts(census), distinct_regions(census), year_bounds(readings),
+    return densify_years(census_counts(census), distinct_regions(census), bounds_of(year_bounds(readings)),
                          seed_from_history=seed_from_history)
 
 
@@ -55,3 +58,91 @@ def yearly_census_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Spine rows per year, sorted by year: how many regions each year aligns."""
     spine = yearly_spine(mapped_readings(clean_weather_rows(spark, root)), census_rows(spark, root))
     return spine.groupBy("year").agg(F.count(F.lit(1)).alias("rows")).orderBy("year")
+
+
+def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts at each stage of the yearly index job, for comparing runs."""
+    raw = read_table(spark, root, "weather_raw")
+    weather = clean_weather_rows(spark, root)
+    census = census_rows(spark, root)
+    areas = read_table(spark, root, "admin_areas")
+    return row_counts({
+        "weather_raw": raw,
+        "weather_clean": weather,
+        "readings_mapped": mapped_readings(weather),
+        "census_clean": census,
+        "areas_mapped": mapped_areas(areas),
+        "yearly_index": uvi_yearly(weather, census, areas),
+    })
+
+
+# The six data-quality rules of the yearly index.
+YEARLY_EXPECTATIONS = [
+    expect_column("region_code"),
+    expect_column("year"),
+    expect_not_null("population"),
+    expect_between("population", 1000, 20_000_000),
+    expect_not_null("uvi"),
+    expect_between("uvi", 0, 5000),
+]
+
+
+def validate_yearly_index(spark: SparkSession, root: str, fail: bool = False) -> DataFrame:
+    """The six expectations on the yearly index, one report row per rule."""
+    return validate(uvi_yearly_index(spark, root), YEARLY_EXPECTATIONS, fail=fail)
+
+
+def write_yearly_index(spark: SparkSession, root: str, path: str) -> str:
+    """Overwrite the curated yearly index at ``path``, partitioned by region and year."""
+    return write_partitioned(uvi_yearly_index(spark, root), path, ("region_code", "year"))
+
+
+def profile_yearly_index(spark: SparkSession, root: str, show: bool = True) -> DataFrame:
+    """Schema, row count and a five-row sample of the curated yearly index as written."""
+    path = write_yearly_index(spark, root, fresh_dir(spark, "uvi_yearly"))
+    return profile(spark.read.parquet(path), show=show)
+
+
+# The analysts' sample query on the yearly index table.
+YEARLY_SAMPLE_QUERY = "SELECT region_code, year, population, uvi FROM {table} LIMIT 10"
+
+
+def export_yearly_sample_csv(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Run the sample query on the yearly index and store its rows as CSV with a header."""
+    view = "uvi_yearly_sample_source"
+    uvi_yearly_index(spark, root).createOrReplaceTempView(view)
+    return export_query_csv(spark, YEARLY_SAMPLE_QUERY.format(table=view),
+                            path or fresh_dir(spark, "uvi_yearly_sample_csv"))
+
+
+def register_yearly_table(spark: SparkSession, root: str, table: str = "uvi_yearly",
+                          path: str | None = None) -> DataFrame:
+    """Write the yearly index, register the folder as a table and count rows per partition by name."""
+    path = write_yearly_index(spark, root, path or fresh_dir(spark, "uvi_yearly"))
+    register_table(spark, table, path, partitioned=True)
+    return spark.table(table).groupBy("region_code", "year").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Features and label of the regression on the yearly index.
+REGRESSION_FEATURES = ("population", "temp", "humidity", "clouds")
+
+
+def uvi_regression(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Least-squares fit of the yearly score on its features; the model is saved for scoring.
+
+    The normal-equation solver needs one pass that sums a small feature
+    matrix per task, so training scales with the table.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    rows = uvi_yearly_index(spark, root).filter(F.col("uvi").isNotNull())
+    rows = rows.select(*[F.col(c).cast("double").alias(c) for c in REGRESSION_FEATURES], "uvi")
+    data = VectorAssembler(inputCols=list(REGRESSION_FEATURES), outputCol="features",
+                           handleInvalid="skip").transform(rows)
+    model = LinearRegression(featuresCol="features", labelCol="uvi", solver="normal", regParam=0.0,
+                             fitIntercept=True, standardization=False).fit(data)
+    model.write().overwrite().save(model_path or fresh_dir(spark, "uvi_regression_model"))
+    terms = [("intercept", float(model.intercept))] + [
+        (name, float(v)) for name, v in zip(REGRESSION_FEATURES, model.coefficients.toArray())]
+    return spark.createDataFrame(terms, "term string, coefficient double")
