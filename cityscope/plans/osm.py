@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityscope.operators import graph, osm
+from cityscope.operators.upsert import upsert_parquet
 from cityscope.operators.joins import grid_cells, grid_pair_counts, join_small
 from cityscope.plans.inputs import clean_weather_rows
 from cityscope.session import fresh_dir
@@ -38,20 +39,9 @@ def merge_into_node_table(spark: SparkSession, batch: DataFrame, path: str) -> D
     """Upsert a batch of node edits into the current node table at ``path``.
 
     Only a greater version replaces a stored row, so replaying a batch changes
-    nothing. The merged table is checkpointed before it overwrites ``path``,
-    which cuts its lineage to the old files.
+    nothing.
     """
-    batch = batch.select(*NODE_COLUMNS)
-    try:
-        current = spark.read.schema(batch.schema).parquet(path)
-        current.schema  # resolves the listing now, not at write time
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        current = spark.createDataFrame([], batch.schema)
-    merged = osm.merge_latest(current, batch).checkpoint()
-    write_overwrite(merged, path)
-    return spark.read.parquet(path)
+    return upsert_parquet(spark, batch.select(*NODE_COLUMNS), path, ["id"], [F.col("version").desc()])
 
 
 def merge_node_versions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

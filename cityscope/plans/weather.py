@@ -17,6 +17,9 @@ from cityscope.operators.joins import join_small
 from cityscope.operators.sequence import consecutive_pairs
 from cityscope.plans.inputs import clean_weather_rows, flat_readings, readings
 from cityscope.sources.weather import RAIN_SCHEMA, WEATHER_FIELDS, parse_weather
+from cityscope.operators.upsert import upsert_parquet
+from cityscope.session import fresh_dir
+from cityscope.sinks.raw import land_raw
 from cityscope.tables import read_table
 
 # Default limits of the reports.
@@ -221,3 +224,33 @@ def weather_field_types(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit(f).alias("field"), json_type_of(F.variant_get("_v", f"$.{f}", "variant")).alias("json_type"))
         for f in TRACKED_FIELDS])).alias("_f")).select("_f.*")
     return per_field.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("files"))
+
+
+CURRENT_CONDITION_COLUMNS = ["id", "dt", "file_name", "name", "temp", "humidity", "weather_main"]
+
+
+def upsert_current_conditions(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """Merge flat readings into the current-conditions table: each city's latest reading.
+
+    A newer ``dt`` replaces the stored row; an older or equal one changes
+    nothing, so reruns and out-of-order batches give the same table.
+    """
+    return upsert_parquet(spark, batch.select(*CURRENT_CONDITION_COLUMNS), path, ["id"],
+                          [F.col("dt").desc(), F.col("file_name").desc()])
+
+
+def current_conditions_upsert(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Upsert all readings into a current-conditions table, then rerun the same batch."""
+    path = path or fresh_dir(spark, "current_conditions")
+    batch = flat_readings(spark, root)
+    upsert_current_conditions(spark, batch, path)
+    return upsert_current_conditions(spark, batch, path)
+
+
+def land_weather_payloads(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Store each landed document unchanged as its own file named by ``file_name``.
+
+    The listing of written files is checkpointed, so the writes run once.
+    """
+    raw = read_table(spark, root, "weather_raw")
+    return land_raw(raw, path or fresh_dir(spark, "raw_weather")).checkpoint()
