@@ -10,7 +10,7 @@ from cityscope.functions import parse_int_text, utc_year
 from cityscope.operators.align import densify_years, distinct_regions
 from cityscope.operators.clean import census_counts
 from cityscope.operators.joins import join_small
-from cityscope.plans.inputs import census_rows, clean_weather_rows, mapped_readings, readings
+from cityscope.plans.inputs import CLEAN_CENSUS_SQL, census_rows, int_text_sql, clean_weather_rows, mapped_readings, readings
 from cityscope.plans.weather import rain_column
 from cityscope.functions import region_code
 from cityscope.tables import read_table
@@ -109,3 +109,23 @@ def rain_flood_population_index(spark: SparkSession, root: str) -> DataFrame:
     out = join_small(join_small(rain, flood, ["region_code", "year"], "left"), pop, ["region_code", "year"], "left")
     index = F.col("rain_mm") * F.col("flood_risk") * F.col("population")
     return out.select("region_code", "year", "rain_mm", "flood_risk", "population", index.alias("index"))
+
+
+# Reference SQL (DuckDB) over the raw tables.
+CLEAN_CENSUS_ROWS_SQL = CLEAN_CENSUS_SQL
+
+FLOOD_RISK_RESOLVED_SQL = """
+SELECT region_code, flood_year AS year, max(flood_risk) AS flood_risk, count(*) AS assessments,
+       count(DISTINCT flood_risk) AS "values"
+FROM flood_zones GROUP BY ALL
+"""
+
+CENSUS_QUARANTINE_SQL = f"""
+WITH typed AS (SELECT *, {int_text_sql('year')} AS y, {int_text_sql('population')} AS p FROM census_raw)
+SELECT region_code, year, population, source_file,
+       CASE WHEN region_code IS NULL THEN 'no_region' WHEN population IS NULL THEN 'no_population'
+            WHEN y IS NULL THEN 'bad_year' WHEN p IS NULL THEN 'bad_population'
+            WHEN p NOT BETWEEN 1000 AND 20000000 THEN 'out_of_range' END AS reason
+FROM typed WHERE region_code IS NULL OR population IS NULL OR y IS NULL OR p IS NULL
+   OR p NOT BETWEEN 1000 AND 20000000
+"""

@@ -76,3 +76,43 @@ def approx_metric_percentiles(spark: SparkSession, root: str, accuracy: int = 10
     return (m.groupBy("metric", "resource", utc_hour("ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("datapoints"),
                  F.percentile_approx("value", 0.95, accuracy).alias("p95")))
+
+
+# Reference SQL (DuckDB) over the raw metrics table.
+METRIC_PERIOD_AGGREGATES_SQL = """
+SELECT metric, resource,
+       make_timestamp((epoch_us(ts) // 1000000 - (epoch_us(ts) // 1000000) % 300) * 1000000) AS period_start,
+       count(value) AS datapoints, sum(value) AS total, avg(value) AS average, max(value) AS maximum
+FROM service_metrics GROUP BY ALL
+"""
+
+LATE_METRIC_DATAPOINTS_SQL = """
+SELECT metric, resource, CAST(CAST(ts AS TIMESTAMP) AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE trunc((epoch_us(received_at) - epoch_us(ts)) / 1000000) > 300) AS late,
+       CAST(max(trunc((epoch_us(received_at) - epoch_us(ts)) / 1000000)) AS BIGINT) AS max_delay
+FROM service_metrics GROUP BY ALL
+"""
+
+METRICS_DAILY_SUMMARY_SQL = """
+SELECT metric, resource, CAST(CAST(ts AS TIMESTAMP) AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE value IS NULL) AS nulls, sum(value) AS total, min(value) AS minimum,
+       max(value) AS maximum, avg(value) AS average
+FROM (SELECT DISTINCT * FROM service_metrics) GROUP BY ALL
+"""
+
+THRESHOLD_ALARMS_SQL = """
+WITH rules(metric, stat, threshold, periods) AS (VALUES
+  ('failed_queries', 'sum', 0.0, 1), ('cpu_utilization', 'avg', 80.0, 2), ('http_4xx_errors', 'sum', 10.0, 1),
+  ('http_5xx_errors', 'sum', 1.0, 1), ('failed_steps', 'sum', 0.0, 1), ('function_errors', 'sum', 1.0, 1)),
+p AS (
+  SELECT m.metric, m.resource, epoch_us(m.ts) // 1000000 - (epoch_us(m.ts) // 1000000) % 300 AS period,
+         CASE WHEN any_value(r.stat) = 'avg' THEN avg(m.value) ELSE sum(m.value) END AS statistic,
+         any_value(r.threshold) AS threshold, any_value(r.periods) AS periods
+  FROM service_metrics m JOIN rules r USING (metric)
+  GROUP BY ALL HAVING count(m.value) > 0),
+b AS (SELECT * FROM p WHERE statistic > threshold)
+SELECT b.metric, b.resource, make_timestamp(b.period * 1000000) AS period_start, b.statistic
+FROM b
+WHERE (SELECT count(*) FROM b AS e WHERE e.metric = b.metric AND e.resource = b.resource
+         AND e.period BETWEEN b.period - (b.periods - 1) * 300 AND b.period) = b.periods
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cityscope.operators import graph, osm
 from cityscope.operators.upsert import upsert_parquet
 from cityscope.operators.joins import grid_cells, grid_pair_counts, join_small
-from cityscope.plans.inputs import clean_weather_rows
+from cityscope.plans.inputs import CLEAN_WEATHER_ROWS_SQL, clean_weather_rows
 from cityscope.session import fresh_dir
 from cityscope.sinks.tables import compact, write_append, write_overwrite
 from cityscope.tables import read_table
@@ -155,3 +155,41 @@ def road_network_components(spark: SparkSession, root: str) -> DataFrame:
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return join_small(labels, sizes, "component").select(
         F.col("vertex").alias("node_id"), "component", "size")
+
+
+# Reference SQL (DuckDB) over the raw OSM tables.
+LATEST_NODE_VERSIONS_SQL = """
+SELECT DISTINCT id, version, lat, lon, CAST(ts AS TIMESTAMP) AS ts, tags FROM osm_nodes
+WHERE (id, version) IN (SELECT (id, max(version)) FROM osm_nodes GROUP BY id)
+"""
+
+GRID_NODE_COUNTS_SQL = """
+WITH cur AS (
+  SELECT DISTINCT id, lat, lon, cardinality(tags) > 0 AS tagged FROM osm_nodes
+  WHERE (id, version) IN (SELECT (id, max(version)) FROM osm_nodes GROUP BY id)
+    AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180)
+SELECT CAST(round(CAST(lat AS DECIMAL(12, 7)), 2) AS DOUBLE) AS lat_round,
+       CAST(round(CAST(lon AS DECIMAL(12, 7)), 2) AS DOUBLE) AS lon_round,
+       count(DISTINCT id) AS nodes, count(DISTINCT id) FILTER (WHERE tagged) AS tagged
+FROM cur GROUP BY ALL
+"""
+
+UVI_GRID_INDEX_SQL = f"""
+WITH w AS (
+  SELECT CAST(round(CAST(coord.lat AS DECIMAL(12, 7)), 2) AS DOUBLE) AS lat_round,
+         CAST(round(CAST(coord.lon AS DECIMAL(12, 7)), 2) AS DOUBLE) AS lon_round
+  FROM ({CLEAN_WEATHER_ROWS_SQL}) WHERE dt IS NOT NULL AND coord IS NOT NULL
+    AND coord.lat IS NOT NULL AND coord.lon IS NOT NULL),
+n AS (
+  SELECT CAST(round(CAST(lat AS DECIMAL(12, 7)), 2) AS DOUBLE) AS lat_round,
+         CAST(round(CAST(lon AS DECIMAL(12, 7)), 2) AS DOUBLE) AS lon_round
+  FROM osm_nodes WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180)
+SELECT lat_round, lon_round, count(*) AS geo_density, count(*) * 0.1 AS uvi
+FROM w JOIN n USING (lat_round, lon_round) GROUP BY ALL
+"""
+
+DANGLING_WAY_REFS_SQL = """
+SELECT DISTINCT w.id AS way_id, w.version, CAST(p.i AS INTEGER) AS position, w.refs[p.i] AS ref
+FROM osm_ways w, range(1, len(w.refs) + 1) p(i)
+WHERE w.refs[p.i] NOT IN (SELECT id FROM osm_nodes)
+"""

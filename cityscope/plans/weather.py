@@ -15,7 +15,8 @@ from cityscope.functions import epoch_to_timestamp, region_code, utc_date, utc_m
 from cityscope.operators.clean import FLAT_WEATHER_COLUMNS
 from cityscope.operators.joins import join_small
 from cityscope.operators.sequence import consecutive_pairs
-from cityscope.plans.inputs import clean_weather_rows, flat_readings, readings
+from cityscope.plans.inputs import (CLEAN_WEATHER_ROWS_SQL, FLAT_READINGS_SQL, clean_weather_rows, flat_readings,
+                                    readings)
 from cityscope.sources.weather import RAIN_SCHEMA, WEATHER_FIELDS, parse_weather
 from cityscope.operators.upsert import upsert_parquet
 from cityscope.session import fresh_dir
@@ -254,3 +255,48 @@ def land_weather_payloads(spark: SparkSession, root: str, path: str | None = Non
     """
     raw = read_table(spark, root, "weather_raw")
     return land_raw(raw, path or fresh_dir(spark, "raw_weather")).checkpoint()
+
+
+# Reference SQL (DuckDB) of the reports above, over the raw tables.
+CLEAN_WEATHER_FILES_SQL = f"""
+SELECT file_name, id, name, dt, coord, main, wind, clouds, weather FROM ({CLEAN_WEATHER_ROWS_SQL})
+"""
+
+DEDUPE_WEATHER_READINGS_SQL = f"SELECT * EXCLUDE (rain) FROM ({FLAT_READINGS_SQL})"
+
+CITY_DAILY_WEATHER_SQL = f"""
+SELECT id, CAST(dt AS DATE) AS day, count(*) AS readings, min(temp) AS temp_low, max(temp) AS temp_high,
+       avg(temp) AS temp_mean, avg(humidity) AS humidity_mean
+FROM ({FLAT_READINGS_SQL}) GROUP BY ALL
+"""
+
+HEAT_STRESS_DAYS_SQL = f"""
+SELECT id, CAST(dt AS DATE) AS day, max(temp_max) AS max_temp, count(*) FILTER (WHERE temp_max > 303.15) AS hot_readings
+FROM ({FLAT_READINGS_SQL}) GROUP BY ALL HAVING max(temp_max) > 303.15
+"""
+
+RAINFALL_MONTHLY_BY_CITY_SQL = f"""
+SELECT id, CAST(year(dt) AS INTEGER) AS year, CAST(month(dt) AS INTEGER) AS month, count(*) AS readings,
+       count(rain) AS rain_readings, coalesce(sum(rain), 0.0) AS rain_mm
+FROM ({FLAT_READINGS_SQL}) GROUP BY ALL
+"""
+
+WIND_ROSE_SQL = f"""
+SELECT id, CAST(floor(((wind_deg + 11.25) % 360 + 360) % 360 / 22.5) AS INTEGER) AS sector,
+       CASE WHEN wind_speed < 2 THEN 0 WHEN wind_speed < 5 THEN 1 WHEN wind_speed < 10 THEN 2 ELSE 3 END AS band,
+       count(*) AS readings
+FROM ({FLAT_READINGS_SQL}) WHERE wind_deg IS NOT NULL AND wind_speed IS NOT NULL GROUP BY ALL
+"""
+
+WEATHER_REGION_CODES_SQL = f"""
+SELECT name, CASE name WHEN 'London' THEN 'LON' WHEN 'Manchester' THEN 'MAN' WHEN 'Birmingham' THEN 'BIR' END
+       AS region_code, count(*) AS rows
+FROM ({CLEAN_WEATHER_ROWS_SQL}) GROUP BY ALL
+"""
+
+LATE_READINGS_SQL = f"""
+SELECT DISTINCT file_name, id, dt, fetched_at,
+       CAST(trunc((epoch_us(fetched_at) - epoch_us(dt)) / 1000000) AS BIGINT) AS lateness_seconds
+FROM ({CLEAN_WEATHER_ROWS_SQL})
+WHERE dt IS NOT NULL AND trunc((epoch_us(fetched_at) - epoch_us(dt)) / 1000000) > 3600
+"""

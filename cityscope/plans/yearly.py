@@ -14,7 +14,8 @@ from cityscope.functions import weighted_score
 from cityscope.operators.align import bounds_of, densify_years, distinct_regions, year_bounds
 from cityscope.operators.clean import census_counts
 from cityscope.operators.joins import join_region_year
-from cityscope.plans.inputs import census_rows, clean_weather_rows, mapped_areas, mapped_readings
+from cityscope.plans.inputs import (CLEAN_CENSUS_SQL, CLEAN_WEATHER_ROWS_SQL, census_rows, clean_weather_rows,
+                                    mapped_areas, mapped_readings)
 from cityscope.operators.quality import expect_between, expect_column, expect_not_null, profile, row_counts, validate
 from cityscope.session import fresh_dir
 from cityscope.sinks.tables import export_query_csv, register_table, write_partitioned
@@ -146,3 +147,33 @@ def uvi_regression(spark: SparkSession, root: str, model_path: str | None = None
     terms = [("intercept", float(model.intercept))] + [
         (name, float(v)) for name, v in zip(REGRESSION_FEATURES, model.coefficients.toArray())]
     return spark.createDataFrame(terms, "term string, coefficient double")
+
+
+# Reference SQL (DuckDB) of the yearly index over the raw tables.
+UVI_YEARLY_INDEX_SQL = f"""
+WITH clean AS ({CLEAN_WEATHER_ROWS_SQL}),
+r AS (
+  SELECT CASE name WHEN 'London' THEN 'LON' WHEN 'Manchester' THEN 'MAN' WHEN 'Birmingham' THEN 'BIR' END AS region_code,
+         CAST(year(dt) AS INTEGER) AS year, id, dt, main.temp AS temp, main.humidity AS humidity, clouds."all" AS clouds
+  FROM clean),
+readings AS (SELECT * FROM r WHERE region_code IS NOT NULL AND year IS NOT NULL),
+census AS ({CLEAN_CENSUS_SQL}),
+counts AS (SELECT region_code, year, max(population) AS population FROM census
+           WHERE year IS NOT NULL AND population IS NOT NULL GROUP BY ALL),
+spine AS (
+  SELECT c.region_code, CAST(y.range AS INTEGER) AS year
+  FROM (SELECT DISTINCT region_code FROM census) c,
+       range((SELECT min(year) FROM readings), (SELECT max(year) FROM readings) + 1) y),
+filled AS (
+  SELECT s.region_code, s.year,
+         last_value(k.population IGNORE NULLS) OVER (PARTITION BY s.region_code ORDER BY s.year
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS population
+  FROM spine s LEFT JOIN counts k USING (region_code, year)),
+areas AS (
+  SELECT CASE name WHEN 'London' THEN 'LON' WHEN 'Manchester' THEN 'MAN' WHEN 'Birmingham' THEN 'BIR' END AS region_code,
+         osm_id FROM admin_areas)
+SELECT r.region_code, r.year, r.id, r.dt, a.osm_id, f.population, r.temp, r.humidity, r.clouds,
+       CAST(f.population AS DOUBLE) * 1e-4 + r.temp * 1e-3 - CAST(r.humidity AS DOUBLE) * 5e-4
+       + CAST(r.clouds AS DOUBLE) * 2e-4 AS uvi
+FROM readings r JOIN filled f USING (region_code, year) JOIN areas a USING (region_code)
+"""

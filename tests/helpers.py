@@ -34,7 +34,8 @@ def sort_frame(pdf: pd.DataFrame) -> pd.DataFrame:
 def assert_rows_close(left, right, rel=1e-9, abs_=1e-9):
     """Compare two lists of tuples as multisets, floats approximately."""
     def key(row):
-        return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else v) for v in row)
+        return tuple((0, "") if v is None else (1, repr(round(v, 6)) if isinstance(v, float) else repr(v))
+                     for v in row)
 
     a = sorted(left, key=key)
     b = sorted(right, key=key)
@@ -49,5 +50,7 @@ def assert_rows_close(left, right, rel=1e-9, abs_=1e-9):
                     assert math.isnan(u) and math.isnan(v)
                 else:
                     assert math.isclose(u, v, rel_tol=rel, abs_tol=abs_), (x, y)
+            elif isinstance(u, tuple) and isinstance(v, tuple):
+                assert_rows_close([u], [v], rel, abs_)
             else:
                 assert u == v, (x, y)
