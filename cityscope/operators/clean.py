@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityscope.functions import epoch_to_timestamp, first_condition, parse_int_text
-from cityscope.sources.weather import WEATHER_FIELDS, parse_weather
+from cityscope.sources.weather import WEATHER_FIELDS, WEATHER_SCHEMA, WEATHER_WITH_RAIN_SCHEMA, parse_weather
 
 
 def require_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -66,16 +66,20 @@ def filter_bbox(df: DataFrame, bbox: Sequence[float] | None, lat: str = "lat", l
     return df.filter(F.col(lon).between(min_lon, max_lon) & F.col(lat).between(min_lat, max_lat))
 
 
-def clean_weather(raw: DataFrame, body: str = "body", keep: tuple[str, ...] = ("file_name",)) -> DataFrame:
+def clean_weather(raw: DataFrame, body: str = "body", keep: tuple[str, ...] = ("file_name",),
+                  rain: bool = False) -> DataFrame:
     """Landed documents to typed weather rows.
 
     Parses ``body`` with the declared schema, drops rows whose parsed fields
     are all NULL (error documents, broken bodies) and turns epoch ``dt`` into a
-    UTC timestamp, NULL when out of range. Repeated rows stay repeated.
+    UTC timestamp, NULL when out of range. Repeated rows stay repeated. With
+    ``rain`` a ``rain`` column carries the one-hour rain amount (NULL when
+    absent or not a number).
     """
-    parsed = parse_weather(raw, body=body, keep=keep)
-    parsed = drop_empty_rows(parsed, WEATHER_FIELDS)
-    return parsed.withColumn("dt", epoch_to_timestamp("dt")).select(*keep, *WEATHER_FIELDS)
+    schema = WEATHER_WITH_RAIN_SCHEMA if rain else WEATHER_SCHEMA
+    parsed = drop_empty_rows(parse_weather(raw, body=body, keep=keep, schema=schema), WEATHER_FIELDS)
+    extra = [F.col("rain").getField("1h").alias("rain")] if rain else []
+    return parsed.withColumn("dt", epoch_to_timestamp("dt")).select(*keep, *WEATHER_FIELDS, *extra)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -11,7 +11,6 @@ from cityscope.operators.align import densify_years, distinct_regions
 from cityscope.operators.clean import census_counts
 from cityscope.operators.joins import join_small
 from cityscope.plans.inputs import CLEAN_CENSUS_SQL, census_rows, int_text_sql, clean_weather_rows, mapped_readings, readings
-from cityscope.plans.weather import rain_column
 from cityscope.functions import region_code
 from cityscope.tables import read_table
 
@@ -98,7 +97,7 @@ def unmatched_region_years(spark: SparkSession, root: str) -> DataFrame:
 
 def rain_flood_population_index(spark: SparkSession, root: str) -> DataFrame:
     """Yearly rainfall x flood risk x population per region of the known cities."""
-    r = readings(spark, root, extra=rain_column())
+    r = readings(spark, root, rain=True)
     r = (r.select(region_code("name").alias("region_code"), utc_year("dt").alias("year"), "rain")
          .filter(F.col("region_code").isNotNull()))
     rain = r.groupBy("region_code", "year").agg(F.coalesce(F.sum("rain"), F.lit(0.0)).alias("rain_mm"))

@@ -7,24 +7,26 @@ from pyspark.sql import functions as F
 
 from cityscope.functions import region_code, utc_year
 from cityscope.operators.clean import clean_census, clean_weather, flatten_weather, weather_readings
-from cityscope.tables import read_table
+from cityscope.tables import read_table, spread
 
 
-def clean_weather_rows(spark: SparkSession, root: str, extra: dict[str, Column] | None = None) -> DataFrame:
+def clean_weather_rows(spark: SparkSession, root: str, extra: dict[str, Column] | None = None,
+                       rain: bool = False) -> DataFrame:
     """Typed weather rows of every landed document (repeats kept).
 
-    ``extra`` adds columns computed from the raw row (for example a field of
-    ``body`` outside the declared schema); they are carried next to ``file_name``.
+    ``extra`` adds columns of the raw row (such as ``fetched_at``), carried
+    next to ``file_name``; ``rain`` adds the one-hour rain amount.
     """
     extra = extra or {}
-    raw = read_table(spark, root, "weather_raw")
+    raw = spread(read_table(spark, root, "weather_raw"))
     raw = raw.select("file_name", "body", *[c.alias(k) for k, c in extra.items()])
-    return clean_weather(raw, keep=("file_name", *extra))
+    return clean_weather(raw, keep=("file_name", *extra), rain=rain)
 
 
-def readings(spark: SparkSession, root: str, extra: dict[str, Column] | None = None) -> DataFrame:
+def readings(spark: SparkSession, root: str, extra: dict[str, Column] | None = None,
+             rain: bool = False) -> DataFrame:
     """One nested row per city reading ``(id, dt)``."""
-    return weather_readings(clean_weather_rows(spark, root, extra))
+    return weather_readings(clean_weather_rows(spark, root, extra, rain))
 
 
 def flat_readings(spark: SparkSession, root: str) -> DataFrame:

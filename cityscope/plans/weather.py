@@ -17,7 +17,7 @@ from cityscope.operators.joins import join_small
 from cityscope.operators.sequence import consecutive_pairs
 from cityscope.plans.inputs import (CLEAN_WEATHER_ROWS_SQL, FLAT_READINGS_SQL, clean_weather_rows, flat_readings,
                                     readings)
-from cityscope.sources.weather import RAIN_SCHEMA, WEATHER_FIELDS, parse_weather
+from cityscope.sources.weather import WEATHER_FIELDS, parse_weather
 from cityscope.operators.upsert import upsert_parquet
 from cityscope.session import fresh_dir
 from cityscope.sinks.raw import land_raw
@@ -96,14 +96,9 @@ def hottest_cities_top10(spark: SparkSession, root: str, n: int = 10,
     return top.select(rank.cast("int").alias("rank"), "id", "temp_mean", "readings")
 
 
-def rain_column() -> dict:
-    """The one-hour rain amount of a raw document, NULL when absent or not a number."""
-    return {"rain": F.from_json(F.col("body"), RAIN_SCHEMA).getField("rain").getField("1h")}
-
-
 def rainfall_monthly_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Monthly rainfall per city from the one-hour rain amounts."""
-    r = readings(spark, root, extra=rain_column())
+    r = readings(spark, root, rain=True)
     return (r.groupBy("id", utc_year("dt").alias("year"), utc_month("dt").alias("month"))
             .agg(F.count(F.lit(1)).alias("readings"), F.count("rain").alias("rain_readings"),
                  F.coalesce(F.sum("rain"), F.lit(0.0)).alias("rain_mm")))

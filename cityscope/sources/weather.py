@@ -24,19 +24,25 @@ WEATHER_SCHEMA = StructType([
 
 WEATHER_FIELDS = [f.name for f in WEATHER_SCHEMA.fields]
 
-# One-hour rain amount, read beside the declared fields where a job needs it.
-RAIN_SCHEMA = StructType([StructField("rain", StructType([StructField("1h", DoubleType())]))])
+# The declared fields plus the one-hour rain amount, for jobs that need rain.
+WEATHER_WITH_RAIN_SCHEMA = StructType(WEATHER_SCHEMA.fields + [
+    StructField("rain", StructType([StructField("1h", DoubleType())]))])
 
 
-def parse_weather(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("file_name",)) -> DataFrame:
-    """Parse JSON document text with the declared schema.
+def parse_weather(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("file_name",),
+                  schema: StructType = WEATHER_SCHEMA) -> DataFrame:
+    """Parse JSON document text with the declared schema, one column per field.
 
     JSON integers are accepted where doubles are declared; a value of another
     JSON type becomes NULL on its own (the rest of the document survives); a
     body that is not one JSON object gives all fields NULL.
+
+    The parsed struct is expanded through ``inline`` (a generator), so each
+    document is parsed exactly once: filters on the fields stay above the
+    parse instead of being pushed down with one parse per referenced field.
     """
-    parsed = F.from_json(F.col(body), WEATHER_SCHEMA, {"mode": "PERMISSIVE"})
-    return df.select(*keep, parsed.alias("_doc")).select(*keep, "_doc.*")
+    parsed = F.from_json(F.col(body), schema, {"mode": "PERMISSIVE"})
+    return df.select(*keep, F.inline(F.array(parsed)))
 
 
 def read_landed_files(spark: SparkSession, path: str, suffix: str = ".json") -> DataFrame:

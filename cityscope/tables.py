@@ -20,3 +20,16 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table from a folder of Parquet tables."""
     return spark.read.parquet(table_path(root, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores before CPU-heavy work.
+
+    A large input already arrives in many splits and is returned unchanged (no
+    shuffle). A small input stored as one row group would otherwise be parsed
+    by a single task; a round-robin repartition lets every core share it.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
