@@ -160,3 +160,35 @@ def test_geoparquet_footer_and_layout(spark, scratch):
     assert back[3].geometry is None
     assert wkb.decode_polygonal(back[1].geometry)[1][0][0].tolist() == [list(p) for p in ring]
     assert "__index_level_0__" not in spark.read.parquet(path).columns
+
+
+def test_assemble_relation_rings_and_way_areas(spark):
+    from cityscope.operators.areas import assemble_areas
+
+    pts = {1: (0.0, 0.0), 2: (4.0, 0.0), 3: (4.0, 4.0), 4: (0.0, 4.0),
+           5: (1.0, 1.0), 6: (2.0, 1.0), 7: (2.0, 2.0), 8: (9.0, 9.0), 9: (9.5, 9.0), 10: (9.5, 9.5)}
+    nodes = nodes_df(spark, [(i, 1, lat, lon, None) for i, (lon, lat) in pts.items()])
+    ways = spark.createDataFrame(
+        [(100, 1, [1, 2, 3], {}), (101, 1, [1, 4, 3], {}),           # outer ring split, second way reversed
+         (102, 1, [5, 6, 7, 5], {}),                                   # inner ring
+         (103, 1, [8, 9, 10, 8], {"building": "yes", "name": "Hall"}),  # closed area way
+         (104, 1, [8, 9, 10, 8], {"highway": "service"}),               # closed, not an area
+         (105, 1, [1, 2], {})],                                         # open segment
+        "id bigint, version int, refs array<bigint>, tags map<string,string>")
+    rels = spark.createDataFrame(
+        [(200, 1, [("way", 100, "outer"), ("way", 101, "outer"), ("way", 102, "inner")],
+          {"type": "multipolygon", "name": "Park", "leisure": "park"}),
+         (201, 1, [("way", 100, "outer"), ("way", 999, "outer")], {"type": "boundary"}),
+         (202, 1, [("way", 105, "outer")], {"type": "multipolygon"}),
+         (203, 1, [("way", 100, "outer")], {"type": "route"})],
+        "id bigint, version int, members array<struct<type:string,ref:bigint,role:string>>, tags map<string,string>")
+    out = {(r.kind, r.id): r for r in assemble_areas(nodes, ways, rels).collect()}
+    assert set(out) == {("way", 103), ("relation", 200), ("relation", 201), ("relation", 202)}
+    assert out[("way", 103)].name == "Hall" and out[("way", 103)].tags == {"building": "yes"}
+    park = out[("relation", 200)]
+    assert park.name == "Park" and park.tags == {"leisure": "park"} and park.problem is None
+    gtype, polys = wkb.decode_polygonal(park.geometry)
+    assert gtype == 6 and len(polys) == 1 and len(polys[0]) == 2
+    assert sorted(map(tuple, polys[0][0].tolist())) == sorted([(0.0, 0.0), (4.0, 0.0), (4.0, 4.0), (0.0, 4.0), (0.0, 0.0)])
+    assert out[("relation", 201)].problem == "missing_members" and out[("relation", 201)].geometry is None
+    assert out[("relation", 202)].problem == "open_ring"
