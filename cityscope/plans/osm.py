@@ -193,3 +193,16 @@ SELECT DISTINCT w.id AS way_id, w.version, CAST(p.i AS INTEGER) AS position, w.r
 FROM osm_ways w, range(1, len(w.refs) + 1) p(i)
 WHERE w.refs[p.i] NOT IN (SELECT id FROM osm_nodes)
 """
+
+
+def ingest_pbf_nodes(spark: SparkSession, src: str, dst: str, bbox: Sequence[float] | None = None,
+                     min_bytes: int = 50_000) -> DataFrame:
+    """Decode the PBF files under ``src`` and append their nodes to the node table at ``dst``.
+
+    Files under ``min_bytes`` are skipped; corrupt blocks are left out (see
+    :func:`cityscope.sources.osm_pbf.decode_osm` for the report).
+    """
+    from cityscope.sources.osm_pbf import read_osm
+
+    write_append(osm.ingest_nodes(read_osm(spark, src, "node", min_bytes), bbox), dst)
+    return spark.read.parquet(dst)

@@ -72,3 +72,12 @@ def as_local_path(path: str) -> str:
 
 def ensure_parent(path: str) -> None:
     os.makedirs(os.path.dirname(as_local_path(path)) or ".", exist_ok=True)
+
+
+def arrow_filesystem(path: str):
+    """``(pyarrow FileSystem, path within it)`` for a local path or a URI (file:, hdfs:, s3:, ...)."""
+    from pyarrow import fs as pafs
+
+    if path.startswith("file:") or "://" not in path:
+        return pafs.LocalFileSystem(), as_local_path(path)
+    return pafs.FileSystem.from_uri(path)
