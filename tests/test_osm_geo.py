@@ -134,7 +134,7 @@ def test_points_in_areas_with_holes_match_brute_force(spark):
     pts = [(i, rng.uniform(-0.2, 2.7), rng.uniform(-0.2, 2.7)) for i in range(3000)]
     pdf = spark.createDataFrame(pts, "pid bigint, lon double, lat double")
     verts = geo.to_wgs84(geo.polygon_vertices(a))
-    got = {(r.pid, r.osm_id) for r in geo.points_in_areas(pdf, verts).collect()}
+    got = {(r.pid, r.osm_id) for r in geo.points_in_areas(pdf, verts, ["pid"]).collect()}
     expected = set()
     for pid, x, y in pts:
         if ray_inside(x, y, outer) and not ray_inside(x, y, hole):
