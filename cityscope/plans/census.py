@@ -10,8 +10,9 @@ from cityscope.functions import parse_int_text, utc_year
 from cityscope.operators.align import densify_years, distinct_regions
 from cityscope.operators.clean import census_counts
 from cityscope.operators.joins import join_small
-from cityscope.plans.inputs import CLEAN_CENSUS_SQL, census_rows, int_text_sql, clean_weather_rows, mapped_readings, readings
 from cityscope.functions import region_code
+from cityscope.plans.inputs import (CLEAN_CENSUS_SQL, CLEAN_WEATHER_ROWS_SQL, FLAT_READINGS_SQL, census_rows,
+                                    clean_weather_rows, int_text_sql, mapped_readings, readings)
 from cityscope.tables import read_table
 
 # Plausible population range of a census count, bounds included.
@@ -128,3 +129,57 @@ SELECT region_code, year, population, source_file,
 FROM typed WHERE region_code IS NULL OR population IS NULL OR y IS NULL OR p IS NULL
    OR p NOT BETWEEN 1000 AND 20000000
 """
+
+DENSIFY_CENSUS_YEARS_SQL = f"""
+WITH census AS ({CLEAN_CENSUS_SQL}),
+counts AS (SELECT region_code, year, max(population) AS population FROM census
+           WHERE year IS NOT NULL AND population IS NOT NULL GROUP BY ALL),
+spine AS (SELECT c.region_code, CAST(y.range AS INTEGER) AS year
+          FROM (SELECT DISTINCT region_code FROM census) c, range(2011, 2026) y),
+filled AS (
+  SELECT s.region_code, s.year,
+         (SELECT k.year FROM counts k WHERE k.region_code = s.region_code AND k.year <= s.year
+          ORDER BY k.year DESC LIMIT 1) AS from_year
+  FROM spine s)
+SELECT f.region_code, f.year, k.population, CASE WHEN k.population IS NOT NULL THEN f.from_year < f.year END AS carried
+FROM filled f LEFT JOIN counts k ON k.region_code = f.region_code AND k.year = f.from_year
+"""
+
+CENSUS_POPULATION_GROWTH_SQL = f"""
+WITH counts AS (SELECT region_code, year, max(population) AS population FROM ({CLEAN_CENSUS_SQL})
+                WHERE year IS NOT NULL AND population IS NOT NULL GROUP BY ALL),
+l AS (SELECT region_code, year, population,
+             lag(year) OVER (PARTITION BY region_code ORDER BY year) AS prev_year,
+             lag(population) OVER (PARTITION BY region_code ORDER BY year) AS prev_population FROM counts)
+SELECT region_code, year, prev_year, population, prev_population,
+       CASE WHEN prev_population <> 0 THEN pow(CAST(population AS DOUBLE) / prev_population,
+                                              1.0 / (year - prev_year)) - 1 END AS growth
+FROM l WHERE prev_year IS NOT NULL
+"""
+
+UNMATCHED_REGION_YEARS_SQL = f"""
+WITH r AS (
+  SELECT CASE name WHEN 'London' THEN 'LON' WHEN 'Manchester' THEN 'MAN' WHEN 'Birmingham' THEN 'BIR' END AS region_code,
+         CAST(year(dt) AS INTEGER) AS year FROM ({CLEAN_WEATHER_ROWS_SQL})),
+g AS (SELECT region_code, year, count(*) AS readings FROM r
+      WHERE region_code IS NOT NULL AND year IS NOT NULL GROUP BY ALL),
+c AS (SELECT DISTINCT region_code, year FROM ({CLEAN_CENSUS_SQL}) WHERE year IS NOT NULL AND population IS NOT NULL),
+f AS (SELECT DISTINCT region_code, flood_year AS year FROM flood_zones WHERE flood_risk IS NOT NULL)
+SELECT g.region_code, g.year, g.readings,
+       EXISTS (SELECT 1 FROM c WHERE c.region_code = g.region_code AND c.year = g.year) AS has_census,
+       EXISTS (SELECT 1 FROM f WHERE f.region_code = g.region_code AND f.year = g.year) AS has_flood
+FROM g
+"""
+
+RAIN_FLOOD_POPULATION_INDEX_SQL = f"""
+WITH r AS (
+  SELECT CASE name WHEN 'London' THEN 'LON' WHEN 'Manchester' THEN 'MAN' WHEN 'Birmingham' THEN 'BIR' END AS region_code,
+         CAST(year(dt) AS INTEGER) AS year, rain FROM ({FLAT_READINGS_SQL})),
+g AS (SELECT region_code, year, coalesce(sum(rain), 0.0) AS rain_mm FROM r WHERE region_code IS NOT NULL GROUP BY ALL),
+f AS (SELECT region_code, flood_year AS year, max(flood_risk) AS flood_risk FROM flood_zones GROUP BY ALL),
+p AS (SELECT region_code, year, max(population) AS population FROM ({CLEAN_CENSUS_SQL})
+      WHERE year IS NOT NULL AND population IS NOT NULL GROUP BY ALL)
+SELECT g.region_code, g.year, g.rain_mm, f.flood_risk, p.population,
+       g.rain_mm * f.flood_risk * p.population AS "index"
+FROM g LEFT JOIN f USING (region_code, year) LEFT JOIN p USING (region_code, year)
+"""

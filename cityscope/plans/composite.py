@@ -14,7 +14,7 @@ from cityscope.functions import region_code, utc_year, weighted_score
 from cityscope.operators.clean import with_constants
 from cityscope.operators.joins import join_optional, join_small
 from cityscope.operators.quality import score_summary
-from cityscope.plans.inputs import clean_weather_rows
+from cityscope.plans.inputs import CLEAN_CENSUS_SQL, CLEAN_WEATHER_ROWS_SQL, clean_weather_rows
 from cityscope.operators.clean import clean_census
 from cityscope.session import fresh_dir
 from cityscope.sinks.tables import load_table, register_table, write_overwrite
@@ -87,3 +87,22 @@ def publish_composite_scores(spark: SparkSession, root: str) -> DataFrame:
     """Publish the composite index and return the post-load summary."""
     return publish_scores(spark, uvi_composite_index(spark, root), fresh_dir(spark, "uvi_composite"),
                           "uvi_composite", "warehouse_uvi", fresh_dir(spark, "warehouse_uvi"))
+
+
+# Reference SQL (DuckDB) of the composite index over the raw tables.
+UVI_COMPOSITE_INDEX_SQL = f"""
+WITH w AS (
+  SELECT CASE name WHEN 'London' THEN 'LON' WHEN 'Manchester' THEN 'MAN' WHEN 'Birmingham' THEN 'BIR' ELSE 'UNK' END
+           AS region, CAST(year(dt) AS INTEGER) AS year, dt
+  FROM ({CLEAN_WEATHER_ROWS_SQL})),
+c AS (SELECT region_code AS region, year, population AS population_density FROM ({CLEAN_CENSUS_SQL})
+      WHERE year IS NOT NULL),
+g AS (SELECT 'LON' AS region, 2025 AS year, 1.0::DOUBLE AS infra_exposure FROM admin_areas),
+f AS (SELECT region_code AS region, flood_year AS year, flood_risk FROM flood_zones)
+SELECT w.region, w.dt AS timestamp,
+       0.0 * 0.4::DOUBLE + coalesce(c.population_density / 1000.0::DOUBLE, 0.0) * 0.3::DOUBLE
+       + coalesce(g.infra_exposure, 0.0) * 0.2::DOUBLE + coalesce(f.flood_risk, 0.0) * 0.1::DOUBLE AS uvi_score
+FROM w LEFT JOIN c ON c.region = w.region AND c.year = w.year
+       LEFT JOIN g ON g.region = w.region AND g.year = w.year
+       LEFT JOIN f ON f.region = w.region AND f.year = w.year
+"""

@@ -116,3 +116,27 @@ FROM b
 WHERE (SELECT count(*) FROM b AS e WHERE e.metric = b.metric AND e.resource = b.resource
          AND e.period BETWEEN b.period - (b.periods - 1) * 300 AND b.period) = b.periods
 """
+
+CPU_ROLLING_AVERAGE_SQL = """
+SELECT DISTINCT resource, CAST(ts AS TIMESTAMP) AS ts,
+       count(value) OVER w AS points, avg(value) OVER w AS rolling_avg
+FROM service_metrics WHERE metric = 'cpu_utilization'
+WINDOW w AS (PARTITION BY resource ORDER BY epoch_us(ts) RANGE BETWEEN 899999999 PRECEDING AND CURRENT ROW)
+"""
+
+ALARM_EPISODES_SQL = """
+WITH rules(metric, stat, threshold, periods) AS (VALUES
+  ('failed_queries', 'sum', 0.0, 1), ('cpu_utilization', 'avg', 80.0, 2), ('http_4xx_errors', 'sum', 10.0, 1),
+  ('http_5xx_errors', 'sum', 1.0, 1), ('failed_steps', 'sum', 0.0, 1), ('function_errors', 'sum', 1.0, 1)),
+p AS (
+  SELECT m.metric, m.resource, epoch_us(m.ts) // 1000000 - (epoch_us(m.ts) // 1000000) % 300 AS period,
+         CASE WHEN any_value(r.stat) = 'avg' THEN avg(m.value) ELSE sum(m.value) END AS statistic,
+         any_value(r.threshold) AS threshold, any_value(r.periods) AS need
+  FROM service_metrics m JOIN rules r USING (metric)
+  GROUP BY ALL HAVING count(m.value) > 0),
+b AS (SELECT *, period // 300 - row_number() OVER (PARTITION BY metric, resource ORDER BY period) AS island
+      FROM p WHERE statistic > threshold)
+SELECT metric, resource, make_timestamp(min(period) * 1000000) AS first_period,
+       make_timestamp(max(period) * 1000000) AS last_period, count(*) AS periods, count(*) >= any_value(need) AS fired
+FROM b GROUP BY metric, resource, island
+"""

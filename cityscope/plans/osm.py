@@ -189,9 +189,9 @@ FROM w JOIN n USING (lat_round, lon_round) GROUP BY ALL
 """
 
 DANGLING_WAY_REFS_SQL = """
-SELECT DISTINCT w.id AS way_id, w.version, CAST(p.i AS INTEGER) AS position, w.refs[p.i] AS ref
-FROM osm_ways w, range(1, len(w.refs) + 1) p(i)
-WHERE w.refs[p.i] NOT IN (SELECT id FROM osm_nodes)
+SELECT DISTINCT way_id, version, CAST(position AS INTEGER) AS position, ref
+FROM (SELECT id AS way_id, version, unnest(refs) AS ref, generate_subscripts(refs, 1) AS position FROM osm_ways)
+WHERE ref NOT IN (SELECT id FROM osm_nodes)
 """
 
 
@@ -206,3 +206,70 @@ def ingest_pbf_nodes(spark: SparkSession, src: str, dst: str, bbox: Sequence[flo
 
     write_append(osm.ingest_nodes(read_osm(spark, src, "node", min_bytes), bbox), dst)
     return spark.read.parquet(dst)
+
+CURRENT_NODES_SQL = """
+SELECT DISTINCT id, version, lat, lon, tags FROM osm_nodes
+WHERE (id, version) IN (SELECT (id, max(version)) FROM osm_nodes GROUP BY id)
+"""
+
+NODE_TAG_COUNTS_SQL = f"""
+SELECT e.key, e.value, count(*) AS nodes
+FROM (SELECT unnest(map_entries(tags)) AS e FROM ({CURRENT_NODES_SQL})) GROUP BY ALL
+"""
+
+WAY_COORDINATES_SQL = f"""
+WITH cur AS (SELECT id, lat, lon FROM ({CURRENT_NODES_SQL})
+             WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+w AS (SELECT DISTINCT id, version, refs FROM osm_ways),
+e AS (SELECT id, version, len(refs) AS n, refs[1] = refs[len(refs)] AND len(refs) >= 4 AS closed,
+             unnest(refs) AS ref, generate_subscripts(refs, 1) AS i FROM w),
+p AS (SELECT e.*, cur.lon, cur.lat FROM e LEFT JOIN cur ON cur.id = e.ref)
+SELECT id, version, coalesce(any_value(closed), false) AS closed, list(lon ORDER BY i) AS lons, list(lat ORDER BY i) AS lats
+FROM p GROUP BY id, version HAVING count(lon) = any_value(n) AND any_value(n) > 0
+"""
+
+WAY_LENGTHS_BY_HIGHWAY_SQL = f"""
+WITH cur AS (SELECT id, lat, lon FROM ({CURRENT_NODES_SQL})
+             WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+lw AS (SELECT DISTINCT id, version, refs, tags['highway'] AS highway FROM osm_ways
+       WHERE (id, version) IN (SELECT (id, max(version)) FROM osm_ways GROUP BY id)),
+hw AS (SELECT * FROM lw WHERE highway IS NOT NULL),
+e AS (SELECT id, highway, len(refs) AS n, unnest(refs) AS ref, generate_subscripts(refs, 1) AS i FROM hw),
+p AS (SELECT e.*, cur.lat, cur.lon FROM e LEFT JOIN cur ON cur.id = e.ref),
+ok AS (SELECT id FROM p GROUP BY id HAVING count(lat) = any_value(n)),
+seg AS (SELECT id, highway, lat, lon, lag(lat) OVER (PARTITION BY id ORDER BY i) AS plat,
+               lag(lon) OVER (PARTITION BY id ORDER BY i) AS plon FROM p WHERE id IN (SELECT id FROM ok)),
+d AS (SELECT id, any_value(highway) AS highway,
+             coalesce(sum(CASE WHEN plat IS NOT NULL THEN 2 * 6371008.8 * asin(least(1.0, sqrt(
+               pow(sin(radians(lat - plat) / 2), 2)
+               + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2)))) END), 0.0) AS m
+      FROM seg GROUP BY id)
+SELECT highway, count(*) AS ways, sum(m) / 1000.0 AS length_km FROM d GROUP BY highway
+"""
+
+EXTRACT_LONDON_BOX_SQL = """
+WITH inside AS (SELECT DISTINCT id, version FROM osm_nodes
+                WHERE lon BETWEEN -0.489 AND 0.236 AND lat BETWEEN 51.28 AND 51.686),
+refs AS (SELECT DISTINCT id, version, unnest(refs) AS ref FROM osm_ways),
+kw AS (SELECT DISTINCT id, version FROM refs WHERE ref IN (SELECT id FROM inside)),
+kn AS (SELECT * FROM inside
+       UNION SELECT DISTINCT id, version FROM osm_nodes
+       WHERE id IN (SELECT ref FROM refs WHERE (id, version) IN (SELECT (id, version) FROM kw))),
+m AS (SELECT id, version, unnest(members) AS mm FROM osm_relations),
+kr AS (SELECT DISTINCT id, version FROM m
+       WHERE (mm.type = 'node' AND mm.ref IN (SELECT id FROM kn))
+          OR (mm.type = 'way' AND mm.ref IN (SELECT id FROM kw)))
+SELECT 'node' AS kind, id, version FROM kn
+UNION ALL SELECT 'way', id, version FROM kw
+UNION ALL SELECT 'relation', id, version FROM kr
+"""
+
+INCOMPLETE_RELATIONS_SQL = """
+WITH m AS (SELECT id, unnest(members) AS mm FROM osm_relations),
+c AS (SELECT id, CASE WHEN mm.type = 'node' AND mm.ref IN (SELECT id FROM osm_nodes) THEN 0
+                      WHEN mm.type = 'way' AND mm.ref IN (SELECT id FROM osm_ways) THEN 0
+                      WHEN mm.type = 'relation' AND mm.ref IN (SELECT id FROM osm_relations) THEN 0
+                      ELSE 1 END AS missing FROM m)
+SELECT id, CAST(sum(missing) AS INTEGER) AS missing, CAST(count(*) AS INTEGER) AS total
+FROM c GROUP BY id HAVING sum(missing) > 0
+"""

@@ -15,7 +15,7 @@ from cityscope.functions import epoch_to_timestamp, region_code, utc_date, utc_m
 from cityscope.operators.clean import FLAT_WEATHER_COLUMNS
 from cityscope.operators.joins import join_small
 from cityscope.operators.sequence import consecutive_pairs
-from cityscope.plans.inputs import (CLEAN_WEATHER_ROWS_SQL, FLAT_READINGS_SQL, clean_weather_rows, flat_readings,
+from cityscope.plans.inputs import (CLEAN_WEATHER_ROWS_SQL, FLAT_READINGS_SQL, READINGS_SQL, clean_weather_rows, flat_readings,
                                     readings)
 from cityscope.sources.weather import WEATHER_FIELDS, parse_weather
 from cityscope.operators.upsert import upsert_parquet
@@ -295,3 +295,41 @@ SELECT DISTINCT file_name, id, dt, fetched_at,
 FROM ({CLEAN_WEATHER_ROWS_SQL})
 WHERE dt IS NOT NULL AND trunc((epoch_us(fetched_at) - epoch_us(dt)) / 1000000) > 3600
 """
+
+CITY_MONTHLY_CLIMATOLOGY_SQL = f"""
+SELECT id, CAST(month(dt) AS INTEGER) AS month, count(*) AS readings, avg(temp) AS temp_mean,
+       count(DISTINCT year(dt)) AS years
+FROM ({FLAT_READINGS_SQL}) GROUP BY ALL
+"""
+
+TEMPERATURE_ANOMALY_SQL = f"""
+WITH r AS ({FLAT_READINGS_SQL}),
+c AS (SELECT id, month(dt) AS m, avg(temp) AS mean FROM r GROUP BY ALL)
+SELECT r.id, r.dt, r.temp, r.temp - c.mean AS anomaly
+FROM r JOIN c ON r.id = c.id AND month(r.dt) = c.m WHERE r.temp IS NOT NULL
+"""
+
+WEATHER_CONDITION_COUNTS_SQL = f"""
+SELECT id, condition, readings, readings / sum(readings) OVER (PARTITION BY id) AS share
+FROM (SELECT id, weather_main AS condition, count(*) AS readings FROM ({FLAT_READINGS_SQL}) GROUP BY id, weather_main)
+"""
+
+HOTTEST_CITIES_TOP10_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY temp_mean DESC, id) AS INTEGER) AS rank, id, temp_mean, readings
+FROM (SELECT id, avg(temp) AS temp_mean, count(temp) AS readings FROM ({FLAT_READINGS_SQL}) GROUP BY id
+      HAVING count(temp) >= 100)
+ORDER BY temp_mean DESC, id LIMIT 10
+"""
+
+READING_GAPS_SQL = f"""
+SELECT id, dt AS gap_start, nxt AS gap_end, (epoch_us(nxt) - epoch_us(dt)) / 3600000000.0 AS gap_hours
+FROM (SELECT id, dt, lead(dt) OVER (PARTITION BY id ORDER BY dt) AS nxt FROM ({READINGS_SQL}))
+WHERE nxt IS NOT NULL AND (epoch_us(nxt) - epoch_us(dt)) / 3600000000.0 > 6
+"""
+
+CURRENT_CONDITIONS_UPSERT_SQL = f"""
+SELECT id, dt, file_name, name, temp, humidity, weather_main FROM ({FLAT_READINGS_SQL})
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY dt DESC, file_name DESC) = 1
+"""
+
+LAND_WEATHER_PAYLOADS_SQL = "SELECT DISTINCT file_name, CAST(strlen(body) AS BIGINT) AS bytes FROM weather_raw"

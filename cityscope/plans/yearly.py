@@ -177,3 +177,62 @@ SELECT r.region_code, r.year, r.id, r.dt, a.osm_id, f.population, r.temp, r.humi
        + CAST(r.clouds AS DOUBLE) * 2e-4 AS uvi
 FROM readings r JOIN filled f USING (region_code, year) JOIN areas a USING (region_code)
 """
+
+
+def _yearly_sql(fill: str) -> str:
+    return f"""
+WITH clean AS ({CLEAN_WEATHER_ROWS_SQL}),
+r AS (
+  SELECT CASE name WHEN 'London' THEN 'LON' WHEN 'Manchester' THEN 'MAN' WHEN 'Birmingham' THEN 'BIR' END AS region_code,
+         CAST(year(dt) AS INTEGER) AS year, id, dt, main.temp AS temp, main.humidity AS humidity, clouds."all" AS clouds
+  FROM clean),
+readings AS (SELECT * FROM r WHERE region_code IS NOT NULL AND year IS NOT NULL),
+census AS ({CLEAN_CENSUS_SQL}),
+counts AS (SELECT region_code, year, max(population) AS population FROM census
+           WHERE year IS NOT NULL AND population IS NOT NULL GROUP BY ALL),
+spine AS (
+  SELECT c.region_code, CAST(y.range AS INTEGER) AS year
+  FROM (SELECT DISTINCT region_code FROM census) c,
+       range((SELECT min(year) FROM readings), (SELECT max(year) FROM readings) + 1) y),
+filled AS ({fill}),
+areas AS (
+  SELECT CASE name WHEN 'London' THEN 'LON' WHEN 'Manchester' THEN 'MAN' WHEN 'Birmingham' THEN 'BIR' END AS region_code,
+         osm_id FROM admin_areas)
+SELECT r.region_code, r.year, r.id, r.dt, a.osm_id, f.population, r.temp, r.humidity, r.clouds,
+       CAST(f.population AS DOUBLE) * 1e-4 + r.temp * 1e-3 - CAST(r.humidity AS DOUBLE) * 5e-4
+       + CAST(r.clouds AS DOUBLE) * 2e-4 AS uvi
+FROM readings r JOIN filled f USING (region_code, year) JOIN areas a USING (region_code)
+"""
+
+
+UVI_YEARLY_SEEDED_SQL = _yearly_sql("""
+  SELECT s.region_code, s.year,
+         (SELECT k.population FROM counts k WHERE k.region_code = s.region_code AND k.year <= s.year
+          ORDER BY k.year DESC LIMIT 1) AS population
+  FROM spine s""")
+
+YEARLY_CENSUS_COVERAGE_SQL = f"""
+WITH clean AS ({CLEAN_WEATHER_ROWS_SQL}),
+readings AS (SELECT year(dt) AS year FROM clean
+             WHERE name IN ('London', 'Manchester', 'Birmingham') AND dt IS NOT NULL),
+census AS ({CLEAN_CENSUS_SQL})
+SELECT CAST(y.range AS INTEGER) AS year, count(*) AS rows
+FROM (SELECT DISTINCT region_code FROM census) c,
+     range((SELECT min(year) FROM readings), (SELECT max(year) FROM readings) + 1) y
+GROUP BY ALL ORDER BY year
+"""
+
+VALIDATE_YEARLY_INDEX_SQL = f"""
+WITH t AS ({UVI_YEARLY_INDEX_SQL}),
+s AS (SELECT count(*) AS n, count(*) FILTER (WHERE population IS NULL) AS pop_null,
+             count(*) FILTER (WHERE population NOT BETWEEN 1000 AND 20000000) AS pop_out,
+             count(*) FILTER (WHERE uvi IS NULL) AS uvi_null,
+             count(*) FILTER (WHERE uvi NOT BETWEEN 0 AND 5000) AS uvi_out FROM t)
+SELECT e, c, u = 0 AS success, n AS element_count, u AS unexpected_count FROM s,
+  (VALUES ('expect_column_to_exist', 'region_code', 0), ('expect_column_to_exist', 'year', 1),
+          ('expect_column_values_to_not_be_null', 'population', 2),
+          ('expect_column_values_to_be_between', 'population', 3),
+          ('expect_column_values_to_not_be_null', 'uvi', 4),
+          ('expect_column_values_to_be_between', 'uvi', 5)) AS rules(e, c, k),
+  LATERAL (SELECT CAST([0, 0, pop_null, pop_out, uvi_null, uvi_out][k + 1] AS BIGINT) AS u)
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cityscope.plans import census, metrics, osm, weather, yearly
+from cityscope.plans import census, composite, metrics, osm, weather, yearly
 from tests.oracle import assert_same
 
 CASES = [
@@ -26,6 +26,29 @@ CASES = [
     ("grid_node_counts", osm.grid_node_counts, osm.GRID_NODE_COUNTS_SQL),
     ("uvi_grid_index", osm.uvi_grid_index, osm.UVI_GRID_INDEX_SQL),
     ("dangling_way_refs", osm.dangling_way_refs, osm.DANGLING_WAY_REFS_SQL),
+    ("city_monthly_climatology", weather.city_monthly_climatology, weather.CITY_MONTHLY_CLIMATOLOGY_SQL),
+    ("temperature_anomaly", weather.temperature_anomaly, weather.TEMPERATURE_ANOMALY_SQL),
+    ("weather_condition_counts", weather.weather_condition_counts, weather.WEATHER_CONDITION_COUNTS_SQL),
+    ("hottest_cities_top10", weather.hottest_cities_top10, weather.HOTTEST_CITIES_TOP10_SQL),
+    ("reading_gaps", weather.reading_gaps, weather.READING_GAPS_SQL),
+    ("current_conditions_upsert", weather.current_conditions_upsert, weather.CURRENT_CONDITIONS_UPSERT_SQL),
+    ("land_weather_payloads", weather.land_weather_payloads, weather.LAND_WEATHER_PAYLOADS_SQL),
+    ("uvi_yearly_seeded", yearly.uvi_yearly_seeded, yearly.UVI_YEARLY_SEEDED_SQL),
+    ("yearly_census_coverage", yearly.yearly_census_coverage, yearly.YEARLY_CENSUS_COVERAGE_SQL),
+    ("validate_yearly_index", yearly.validate_yearly_index, yearly.VALIDATE_YEARLY_INDEX_SQL),
+    ("densify_census_years", census.densify_census_years, census.DENSIFY_CENSUS_YEARS_SQL),
+    ("census_population_growth", census.census_population_growth, census.CENSUS_POPULATION_GROWTH_SQL),
+    ("unmatched_region_years", census.unmatched_region_years, census.UNMATCHED_REGION_YEARS_SQL),
+    ("rain_flood_population_index", census.rain_flood_population_index, census.RAIN_FLOOD_POPULATION_INDEX_SQL),
+    ("uvi_composite_index", composite.uvi_composite_index, composite.UVI_COMPOSITE_INDEX_SQL),
+    ("cpu_rolling_average", metrics.cpu_rolling_average, metrics.CPU_ROLLING_AVERAGE_SQL),
+    ("alarm_episodes", metrics.alarm_episodes, metrics.ALARM_EPISODES_SQL),
+    ("merge_node_versions", osm.merge_node_versions, osm.LATEST_NODE_VERSIONS_SQL),
+    ("node_tag_counts", osm.node_tag_counts, osm.NODE_TAG_COUNTS_SQL),
+    ("way_coordinates", osm.way_coordinates, osm.WAY_COORDINATES_SQL),
+    ("way_lengths_by_highway", osm.way_lengths_by_highway, osm.WAY_LENGTHS_BY_HIGHWAY_SQL),
+    ("extract_london_box", osm.extract_london_box, osm.EXTRACT_LONDON_BOX_SQL),
+    ("incomplete_relations", osm.incomplete_relations, osm.INCOMPLETE_RELATIONS_SQL),
 ]
 
 
