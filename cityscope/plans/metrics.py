@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityscope.functions import utc_date, utc_hour
 from cityscope.operators import alarms
+from cityscope.operators.sequence import trailing_sums
 from cityscope.tables import read_table
 
 LATE_LIMIT_SECONDS = 300
@@ -48,17 +49,15 @@ def cpu_rolling_average(spark: SparkSession, root: str, seconds: int = ROLLING_W
     """Trailing ``seconds`` mean of CPU utilisation per resource at each reported minute.
 
     Datapoints are first reduced to one count and sum per resource and
-    timestamp (map-side combined), so the range window runs over the minute
-    series, whose length follows the time span rather than the data volume.
+    timestamp (map-side combined); the trailing sums then run per resource
+    and day with the previous day's tail as context, so a hot resource is
+    spread over many tasks.
     """
     m = _metrics(spark, root).filter(F.col("metric") == "cpu_utilization")
     per_ts = m.groupBy("resource", "ts").agg(F.count("value").alias("_n"), F.sum("value").alias("_s"))
-    w = (Window.partitionBy("resource").orderBy(F.unix_micros("ts"))
-         .rangeBetween(-(seconds * 1_000_000 - 1), 0))
-    n = F.sum("_n").over(w)
-    s = F.sum("_s").over(w)
-    return per_ts.select("resource", "ts", n.alias("points"),
-                         F.when(n > 0, s / n).alias("rolling_avg"))
+    sums = trailing_sums(per_ts, "resource", "ts", ["_n", "_s"], seconds)
+    n, s = F.col("_n_sum"), F.col("_s_sum")
+    return sums.select("resource", "ts", n.alias("points"), F.when(n > 0, s / n).alias("rolling_avg"))
 
 
 def metrics_daily_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -87,3 +87,19 @@ def test_field_types(spark):
                                                for f in TRACKED_FIELDS]).first()))
     assert got == {"dt": "string", "name": "null", "coord.lat": "integer", "main.temp": "decimal",
                    "main.humidity": "integer", "clouds.all": "absent", "weather": "object"}
+
+
+def test_trailing_sums_match_brute_force(spark):
+    from cityscope.operators.sequence import trailing_sums
+
+    rng = random.Random(4)
+    rows = [(rng.choice("ab"), rng.randint(0, 5 * 86400), float(rng.randint(0, 9))) for _ in range(600)]
+    rows += [("a", 86400 - 1, 1.0), ("a", 86400, 2.0), ("a", 86400 + 899, 4.0)]  # around a day boundary
+    df = spark.createDataFrame(rows, "k string, s long, v double").select(
+        "k", F.timestamp_seconds("s").alias("t"), "v")
+    got = sorted((r.k, r.t, r.v, r.v_sum) for r in trailing_sums(df, "k", "t", ["v"], 900).collect())
+    expected = []
+    for k, s, v in rows:
+        total = sum(v2 for k2, s2, v2 in rows if k2 == k and s - 900 < s2 <= s)
+        expected.append((k, dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s), v, total))
+    assert got == sorted(expected)
