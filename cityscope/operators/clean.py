@@ -135,3 +135,31 @@ def census_counts(clean: DataFrame) -> DataFrame:
     """One count per region and year: the largest of the non-NULL counts."""
     return (clean.filter(F.col("year").isNotNull() & F.col("population").isNotNull())
             .groupBy("region_code", "year").agg(F.max("population").alias("population")))
+
+
+def map_region(df: DataFrame, mapping=None, default: str | None = None, name: str = "name",
+               out: str = "region_code") -> DataFrame:
+    """Add the region code of an exact, case-sensitive name; unknown names get ``default``."""
+    from cityscope.functions import REGION_CODES, region_code
+
+    return df.withColumn(out, region_code(name, mapping or REGION_CODES, default))
+
+
+def with_year(df: DataFrame, col: str = "dt", out: str = "year") -> DataFrame:
+    """Add the UTC year of ``col``: epoch seconds (bigint) or a timestamp.
+
+    Any other type raises ``TypeError`` when the plan is built.
+    """
+    from cityscope.functions import utc_year
+
+    kind = dict(df.dtypes).get(col)
+    if kind in ("bigint", "int"):
+        return df.withColumn(out, utc_year(epoch_to_timestamp(col)))
+    if kind in ("timestamp", "timestamp_ntz"):
+        return df.withColumn(out, utc_year(F.col(col).cast("timestamp")))
+    raise TypeError(f"{col} must be epoch seconds or a timestamp, not {kind}")
+
+
+def limit_rows(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; ordered (and so repeatable) when ``order_by`` is given."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -89,3 +89,20 @@ def grid_pair_counts(left: DataFrame, right: DataFrame, decimals: int = 2) -> Da
 
     return (per_cell(left, "_left").join(per_cell(right, "_right"), keys)
             .select(*keys, (F.col("_left") * F.col("_right")).alias("pairs")))
+
+
+def grid_join(left: DataFrame, right: DataFrame, decimals: int = 2) -> DataFrame:
+    """Equi-join of two point sets on their rounded grid cell; neighbouring cells never match.
+
+    Forms every pair in a cell, so prefer :func:`grid_pair_counts` when only
+    the number of pairs is needed.
+    """
+    keys = ["lat_round", "lon_round"]
+    a = grid_cells(left, decimals=decimals).drop("lat", "lon")
+    b = grid_cells(right, decimals=decimals).drop("lat", "lon")
+    return a.join(b, keys)
+
+
+def cell_density(joined: DataFrame) -> DataFrame:
+    """Rows per grid cell of a grid join: ``geo_density``."""
+    return joined.groupBy("lat_round", "lon_round").agg(F.count(F.lit(1)).alias("geo_density"))

@@ -52,7 +52,14 @@ def uvi_composite(weather: DataFrame, census: DataFrame, areas: DataFrame, flood
     out = join_optional(out, flood_rows, ["region", "year"], {"flood_risk": 0.0})
     out = out.withColumn("density_k", F.col("population_density") / F.lit(1000.0))
     score = weighted_score([(F.col(c), w) for c, w in COMPOSITE_TERMS], nulls_as_zero=True)
-    return out.select("region", "timestamp", score.alias("uvi_score"))
+    return project_scores(out.withColumn("uvi_score", score))
+
+
+def project_scores(df: DataFrame, region: str = "region", time: str = "timestamp",
+                   score: str = "uvi_score") -> DataFrame:
+    """The published columns: ``region``, ``timestamp`` (a timestamp) and ``uvi_score`` (a double)."""
+    return df.select(F.col(region).alias("region"), F.col(time).cast("timestamp").alias("timestamp"),
+                     F.col(score).cast("double").alias("uvi_score"))
 
 
 def uvi_composite_index(spark: SparkSession, root: str) -> DataFrame:

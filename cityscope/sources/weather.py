@@ -55,3 +55,9 @@ def read_landed_files(spark: SparkSession, path: str, suffix: str = ".json") ->
           .option("pathGlobFilter", f"*{suffix}").option("recursiveFileLookup", True)
           .load(path))
     return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
+
+
+def read_weather_json(spark: SparkSession, path: str, schema: StructType = WEATHER_SCHEMA,
+                      suffix: str = ".json") -> DataFrame:
+    """Landed documents under ``path`` parsed with one declared schema: ``file_name`` plus the fields."""
+    return parse_weather(read_landed_files(spark, path, suffix), schema=schema)
