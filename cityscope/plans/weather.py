@@ -162,11 +162,22 @@ def approx_temperature_percentiles(spark: SparkSession, root: str, accuracy: int
                     F.col("_q")[2].alias("p95")))
 
 
-def approx_daily_active_cities(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct reporting cities per UTC day (HyperLogLog++)."""
+def approx_daily_active_cities(spark: SparkSession, root: str, method: str = "pairs", rsd: float = 0.01) -> DataFrame:
+    """Distinct reporting cities per UTC day.
+
+    ``method="pairs"`` (default) counts distinct (day, city) pairs in two
+    aggregations, both combined map-side; its state is bounded by days x
+    cities, not by readings, and the count is exact. ``method="sketch"``
+    merges HyperLogLog++ sketches instead (relative error ``rsd``), which
+    suits very many cities per day, but two of a handful of cities can share
+    a register, so small days may be off by more than ``rsd``.
+    """
     rows = clean_weather_rows(spark, root).filter(F.col("id").isNotNull() & F.col("dt").isNotNull())
-    return (rows.groupBy(utc_date("dt").alias("day"))
-            .agg(F.approx_count_distinct("id", rsd).cast("double").alias("cities")))
+    if method == "sketch":
+        return (rows.groupBy(utc_date("dt").alias("day"))
+                .agg(F.approx_count_distinct("id", rsd).cast("double").alias("cities")))
+    pairs = rows.select(utc_date("dt").alias("day"), "id").distinct()
+    return pairs.groupBy("day").agg(F.count(F.lit(1)).cast("double").alias("cities"))
 
 
 # Reasons a landed file is set aside, in the order they are tested.
@@ -333,3 +344,36 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY dt DESC, file_name DESC) = 1
 """
 
 LAND_WEATHER_PAYLOADS_SQL = "SELECT DISTINCT file_name, CAST(strlen(body) AS BIGINT) AS bytes FROM weather_raw"
+
+WEATHER_FIELD_TYPES_SQL = """
+WITH f AS (SELECT DISTINCT file_name, body FROM weather_raw
+           WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END),
+t AS (SELECT unnest(['dt', 'name', 'coord.lat', 'main.temp', 'main.humidity', 'clouds.all', 'weather']) AS field,
+             body FROM f)
+SELECT field,
+       CASE json_type(body, '$.' || field) WHEN 'UBIGINT' THEN 'integer' WHEN 'BIGINT' THEN 'integer'
+            WHEN 'DOUBLE' THEN 'decimal' WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'absent' END AS json_type,
+       count(*) AS files
+FROM t GROUP BY ALL
+"""
+
+WEATHER_QUARANTINE_SQL = f"""
+WITH files AS (SELECT DISTINCT file_name, body FROM weather_raw),
+parsed AS (
+  SELECT f.file_name, CASE WHEN json_valid(f.body) THEN json_type(f.body) = 'OBJECT' ELSE false END AS is_object,
+         c.file_name AS kept,
+         c.dt, c.coord, c.main, c.name
+  FROM files f LEFT JOIN (SELECT DISTINCT file_name, dt, coord, main, name FROM ({CLEAN_WEATHER_ROWS_SQL})) c
+    USING (file_name))
+SELECT file_name,
+       CASE WHEN NOT coalesce(is_object, false) THEN 'unparsable' WHEN kept IS NULL THEN 'no_observation'
+            WHEN dt IS NULL THEN 'bad_dt' WHEN coord IS NULL OR coord.lat IS NULL OR coord.lon IS NULL THEN 'no_coord'
+            WHEN main IS NULL OR main.temp IS NULL THEN 'no_main'
+            WHEN name IS NULL OR trim(name, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = ''
+            THEN 'no_name' END AS reason
+FROM parsed
+WHERE NOT coalesce(is_object, false) OR kept IS NULL OR dt IS NULL OR coord IS NULL OR coord.lat IS NULL
+   OR coord.lon IS NULL OR main IS NULL OR main.temp IS NULL OR name IS NULL
+   OR trim(name, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = ''
+"""

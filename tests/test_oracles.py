@@ -49,6 +49,8 @@ CASES = [
     ("way_lengths_by_highway", osm.way_lengths_by_highway, osm.WAY_LENGTHS_BY_HIGHWAY_SQL),
     ("extract_london_box", osm.extract_london_box, osm.EXTRACT_LONDON_BOX_SQL),
     ("incomplete_relations", osm.incomplete_relations, osm.INCOMPLETE_RELATIONS_SQL),
+    ("weather_field_types", weather.weather_field_types, weather.WEATHER_FIELD_TYPES_SQL),
+    ("weather_quarantine", weather.weather_quarantine, weather.WEATHER_QUARANTINE_SQL),
 ]
 
 
