@@ -3,7 +3,8 @@
 Uses the alternating large-star / small-star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014): each round is a
 few aggregations and joins, the number of rounds grows with the logarithm of
-the graph size, and lineage is cut with ``checkpoint()`` after each round.
+the graph size, and each round is written to the shared work folder, which
+cuts the lineage.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityscope.session import work_dir
+from cityscope.tables import materialize
 
 MAX_ROUNDS = 100
 
@@ -44,11 +45,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     ``vertices`` has a ``vertex`` column; ``edges`` has ``a`` and ``b``.
     Isolated vertices are their own component.
     """
-    spark = vertices.sparkSession
-    work_dir(spark)
-    e = edges.select("a", "b").filter(F.col("a") != F.col("b")).distinct().checkpoint()
+    e = materialize(edges.select("a", "b").filter(F.col("a") != F.col("b")).distinct(), "cc_edges")
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
+        nxt = materialize(_small_star(_large_star(e)), "cc_edges")
         changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
         e = nxt
         if changed == 0:

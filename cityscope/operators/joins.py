@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityscope.functions import snap_to_grid
-from cityscope.session import work_dir
+from cityscope.tables import materialize
 
 # Largest row count of a dimension side that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -20,15 +20,14 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
 
     The dimension is small by design (region codes, years, reference
     polygons, per-city aggregates) but its size is checked, not assumed: it
-    is checkpointed to the shared checkpoint folder (computed once, lineage
-    cut) and counted. Broadcasting avoids shuffling the facts on keys like
+    is written once to the shared work folder (lineage cut) and counted
+    from the Parquet footers. Broadcasting avoids shuffling the facts on keys like
     ``region_code`` that have a handful of values and one very hot one. Past
     ``max_rows`` a shuffle join is used and adaptive execution splits skewed
     partitions.
     """
     if how in ("inner", "left", "left_semi", "left_anti", "semi", "anti"):
-        work_dir(small.sparkSession)
-        small = small.checkpoint()
+        small = materialize(small, "dimension")
         if small.count() <= max_rows:
             small = F.broadcast(small)
     return big.join(small, on, how)

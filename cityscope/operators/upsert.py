@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from cityscope.operators.clean import latest_per_key
 from cityscope.sinks.tables import write_overwrite
+from cityscope.tables import materialize
 
 
 def merge_newest(current: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -24,8 +25,8 @@ def upsert_parquet(spark: SparkSession, batch: DataFrame, path: str, keys: Seque
                    order: Sequence[Column]) -> DataFrame:
     """Merge ``batch`` into the Parquet table at ``path`` and return the new table.
 
-    The merged rows are checkpointed (to the shared checkpoint folder) before
-    they overwrite ``path``, which cuts their lineage to the files being replaced.
+    The merged rows are first written to the shared work folder, so they no
+    longer depend on the files at ``path`` when those are replaced.
     """
     try:
         current = spark.read.schema(batch.schema).parquet(path)
@@ -34,6 +35,6 @@ def upsert_parquet(spark: SparkSession, batch: DataFrame, path: str, keys: Seque
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         current = spark.createDataFrame([], batch.schema)
-    merged = merge_newest(current, batch, keys, order).checkpoint()
+    merged = materialize(merge_newest(current, batch, keys, order), "upsert")
     write_overwrite(merged, path)
     return spark.read.parquet(path)

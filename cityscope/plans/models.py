@@ -17,7 +17,7 @@ from cityscope.operators.joins import join_small
 from cityscope.plans.census import resolve_flood
 from cityscope.plans.yearly import uvi_yearly_index
 from cityscope.session import fresh_dir
-from cityscope.tables import read_table
+from cityscope.tables import materialize, read_table
 
 CLASSIFIER_FEATURES = ("temp", "humidity", "clouds", "population", "flood_risk")
 HIGH_QUANTILE = 0.75
@@ -70,7 +70,7 @@ def score(model_path: str, rows: DataFrame) -> DataFrame:
 def vulnerability_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Train, save and deploy the classifier; return every labelled row with its score."""
     path = model_path or fresh_dir(spark, "vulnerability_classifier")
-    rows = classifier_rows(spark, root).checkpoint()
+    rows = materialize(classifier_rows(spark, root), "classifier_rows")
     train_classifier(rows, path)
     data = rows.select("region_code", "year", "id", "dt", "osm_id", "high",
                        *[F.col(c).cast("double").alias(c) for c in CLASSIFIER_FEATURES])

@@ -21,7 +21,7 @@ from cityscope.sources.weather import WEATHER_FIELDS, parse_weather
 from cityscope.operators.upsert import upsert_parquet
 from cityscope.session import fresh_dir
 from cityscope.sinks.raw import land_raw
-from cityscope.tables import read_table
+from cityscope.tables import materialize, read_table
 
 # Default limits of the reports.
 HEAT_LIMIT_K = 303.15
@@ -66,12 +66,14 @@ def city_monthly_climatology(spark: SparkSession, root: str) -> DataFrame:
 def temperature_anomaly(spark: SparkSession, root: str) -> DataFrame:
     """Each reading's temperature minus its city's calendar-month mean.
 
-    The climatology has at most twelve rows per city, so it is broadcast
-    (after a size check) and the readings are not shuffled for the join.
+    The readings' four columns are materialised once and feed both the
+    climatology and the join. The climatology has at most twelve rows per
+    city, so it is broadcast (after a size check) and the readings are not
+    shuffled for the join.
     """
-    flat = flat_readings(spark, root)
-    clim = monthly_climatology(flat).select("id", "month", "temp_mean")
-    r = flat.filter(F.col("temp").isNotNull()).select("id", "dt", "temp", utc_month("dt").alias("month"))
+    r = materialize(flat_readings(spark, root).filter(F.col("temp").isNotNull())
+                    .select("id", "dt", "temp", utc_month("dt").alias("month")), "anomaly_readings")
+    clim = r.groupBy("id", "month").agg(F.avg("temp").alias("temp_mean"))
     return (join_small(r, clim, ["id", "month"], "left")
             .select("id", "dt", "temp", (F.col("temp") - F.col("temp_mean")).alias("anomaly")))
 
@@ -257,10 +259,10 @@ def current_conditions_upsert(spark: SparkSession, root: str, path: str | None =
 def land_weather_payloads(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Store each landed document unchanged as its own file named by ``file_name``.
 
-    The listing of written files is checkpointed, so the writes run once.
+    The listing of written files is materialised, so the writes run once.
     """
     raw = read_table(spark, root, "weather_raw")
-    return land_raw(raw, path or fresh_dir(spark, "raw_weather")).checkpoint()
+    return materialize(land_raw(raw, path or fresh_dir(spark, "raw_weather")), "landed_files")
 
 
 # Reference SQL (DuckDB) of the reports above, over the raw tables.

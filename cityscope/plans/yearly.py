@@ -19,7 +19,7 @@ from cityscope.plans.inputs import (CLEAN_CENSUS_SQL, CLEAN_WEATHER_ROWS_SQL, ce
 from cityscope.operators.quality import expect_between, expect_column, expect_not_null, profile, row_counts, validate
 from cityscope.session import fresh_dir
 from cityscope.sinks.tables import export_query_csv, register_table, write_partitioned
-from cityscope.tables import read_table
+from cityscope.tables import materialize, read_table
 
 # Weights of the yearly index terms, in the order they are added.
 YEARLY_WEIGHTS = (("population", 0.0001), ("temp", 0.001), ("humidity", -0.0005), ("clouds", 0.0002))
@@ -36,7 +36,9 @@ def yearly_spine(readings: DataFrame, census: DataFrame, seed_from_history: bool
 def uvi_yearly(weather: DataFrame, census: DataFrame, areas: DataFrame,
                seed_from_history: bool = False) -> DataFrame:
     """The yearly index from clean weather rows, clean census rows and admin areas."""
-    r = mapped_readings(weather)
+    # The mapped readings feed both the year bounds and the join; writing
+    # their few columns once is cheaper than parsing the documents twice.
+    r = materialize(mapped_readings(weather), "mapped_readings")
     spine = yearly_spine(r, census, seed_from_history).select("region_code", "year", "population")
     joined = join_region_year(r, spine, mapped_areas(areas))
     uvi = weighted_score([(F.col(c), w) for c, w in YEARLY_WEIGHTS])

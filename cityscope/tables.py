@@ -33,3 +33,18 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet to a new folder under the shared work folder and read it back.
+
+    Cuts the lineage (a lost executor recomputes nothing upstream) and
+    computes ``df`` exactly once, where an eager ``checkpoint()`` of an
+    uncached frame computes it twice. The read-back table also carries exact
+    size statistics for the planner.
+    """
+    from cityscope.session import fresh_dir
+
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
