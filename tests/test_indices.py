@@ -85,3 +85,23 @@ def test_grid_counts_pairs(spark):
     out = uvi_grid(w, nodes).collect()
     assert [(r.lat_round, r.lon_round, r.geo_density) for r in out] == [(0.29, 1.0, 6)]
     assert math.isclose(out[0].uvi, 0.6)
+
+
+def test_yearly_with_no_known_readings_is_empty(spark):
+    w = weather(spark, [doc("Leeds", epoch(2025))])
+    out = uvi_yearly(w, census(spark, [("LON", "2025", "9000000")]), areas(spark, ["London"]))
+    assert out.count() == 0 and out.columns[-1] == "uvi"
+
+
+def test_publish_appends_by_position(spark, scratch):
+    from cityscope.plans.composite import publish_scores
+
+    scores = spark.createDataFrame([("LON", None, 1.5), ("UNK", None, 0.0)],
+                                   "region string, timestamp timestamp, uvi_score double")
+    wh = scratch + "/warehouse"
+    s1 = publish_scores(spark, scores, scratch + "/snap", "snap_t", "wh_t", wh).first()
+    s2 = publish_scores(spark, scores, scratch + "/snap", "snap_t", "wh_t", wh).first()
+    assert (s1.row_count, s1.min_score, s1.max_score) == (2, 0.0, 1.5) and s2.row_count == 2
+    assert spark.table("wh_t").count() == 4
+    spark.sql("DROP TABLE IF EXISTS wh_t")
+    spark.sql("DROP TABLE IF EXISTS snap_t")
