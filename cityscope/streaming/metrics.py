@@ -60,19 +60,46 @@ def drop_late(batch: DataFrame, watermark_before: F.Column, limit_seconds: int)
             .select(*batch.columns))
 
 
+def _partial_periods(kept: DataFrame) -> DataFrame:
+    """Per metric, resource and 300-second period: count and sum of the non-NULL values."""
+    p = alarms.period_aggregates(kept)
+    return p.select("metric", "resource", "period", "datapoints", "total")
+
+
+def _emit_new_alarms(spark: SparkSession, base: str, batch_id: int, rules: DataFrame) -> None:
+    """Append the periods that fire now and were not emitted by an earlier batch."""
+    partials = spark.read.parquet(f"{base}/partials").filter(F.col("batch_id") <= batch_id)
+    periods = (partials.groupBy("metric", "resource", "period")
+               .agg(F.sum("datapoints").alias("datapoints"), F.sum("total").alias("total"))
+               .withColumn("average", F.col("total") / F.col("datapoints"))
+               .withColumn("maximum", F.lit(None).cast("double")))
+    firing = alarms.firing_periods(alarms.breaching_periods(periods, rules))
+    try:
+        before = (spark.read.parquet(f"{base}/emitted").filter(F.col("batch_id") < batch_id)
+                  .select("metric", "resource", "period_start"))
+        firing = firing.join(before, ["metric", "resource", "period_start"], "left_anti")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+    firing.write.mode("overwrite").parquet(f"{base}/emitted/batch_id={batch_id}")
+
+
 def stream_kept_metrics(spark: SparkSession, src: str, dst: str, checkpoint: str,
                         limit_seconds: int = LATENESS_LIMIT_SECONDS,
                         files_per_batch: int = DEFAULT_FILES_PER_BATCH, wait: bool = True):
-    """Keep the datapoints that are not too late; write them under ``dst/kept``.
+    """Keep the datapoints that are not too late and emit alarms as periods start firing.
 
     Files must land in ``received_at`` order, with all rows of one
     ``received_at`` in one file. Each micro-batch ``n`` reads the newest time
     seen by batches before it from ``dst/seen``, writes its kept rows to
-    ``dst/kept/batch_id=n`` and its newest time to ``dst/seen/batch_id=n``;
-    both writes overwrite on replay, so restarts give the same result.
+    ``dst/kept/batch_id=n``, their per-period sums to ``dst/partials``, its
+    newest time to ``dst/seen``, and the periods that now fire for the first
+    time to ``dst/emitted``. Every write overwrites its ``batch_id`` folder,
+    so a replayed batch after a restart gives the same result.
     """
     base = dst.rstrip("/")
     rows = metric_stream(spark, src, files_per_batch=files_per_batch)
+    rules = alarms.rules_table(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         try:
@@ -83,8 +110,12 @@ def stream_kept_metrics(spark: SparkSession, src: str, dst: str, checkpoint: str
                 raise
             before = None
         mark = F.timestamp_micros(F.lit(before).cast("bigint"))
-        drop_late(batch, mark, limit_seconds).write.mode("overwrite").parquet(f"{base}/kept/batch_id={batch_id}")
+        kept_path = f"{base}/kept/batch_id={batch_id}"
+        drop_late(batch, mark, limit_seconds).write.mode("overwrite").parquet(kept_path)
+        kept = spark.read.parquet(kept_path)
+        _partial_periods(kept).write.mode("overwrite").parquet(f"{base}/partials/batch_id={batch_id}")
         batch.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(f"{base}/seen/batch_id={batch_id}")
+        _emit_new_alarms(spark, base, batch_id, rules)
 
     query = (rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -94,6 +125,11 @@ def stream_kept_metrics(spark: SparkSession, src: str, dst: str, checkpoint: str
 
 
 def stream_threshold_alarms(spark: SparkSession, dst: str) -> DataFrame:
-    """Firing periods of the service alarms over the rows the stream kept."""
+    """Firing periods of the service alarms over all rows the stream kept (exact statistics)."""
     kept = spark.read.parquet(f"{dst.rstrip('/')}/kept").drop("batch_id")
     return alarms.threshold_alarms(kept, alarms.rules_table(spark))
+
+
+def emitted_alarms(spark: SparkSession, dst: str) -> DataFrame:
+    """The alarm log: each firing period once, with the batch that first emitted it."""
+    return spark.read.parquet(f"{dst.rstrip('/')}/emitted")
