@@ -8,7 +8,6 @@ paths of the day's run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cityscope.operators.clean import clean_census, clean_weather
 from cityscope.operators.quality import row_counts, year_coverage

@@ -1,7 +1,6 @@
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
 
 from cityscope.operators.clean import clean_census, clean_weather
 from cityscope.plans.composite import uvi_composite

@@ -4,7 +4,6 @@ import struct
 
 import numpy as np
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from cityscope.functions import wkb
 from cityscope.operators import geo, graph, osm

@@ -2,7 +2,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from cityscope.sources.osm_pbf import decode_osm, read_osm
 from tests.pbf_fixture import pbf_file

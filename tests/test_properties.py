@@ -3,7 +3,6 @@ import re
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from cityscope.functions import parse_int_text
 from cityscope.operators import osm
