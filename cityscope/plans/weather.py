@@ -109,7 +109,7 @@ def rainfall_monthly_by_city(spark: SparkSession, root: str) -> DataFrame:
 def reading_gaps(spark: SparkSession, root: str, limit_hours: float = GAP_LIMIT_HOURS) -> DataFrame:
     """Gaps longer than ``limit_hours`` between consecutive readings of a city."""
     r = readings(spark, root).select("id", "dt")
-    pairs = consecutive_pairs(r, "id", "dt")
+    pairs = consecutive_pairs(r, "id", "dt", bucket_seconds=3600)
     hours = (F.unix_micros("next") - F.unix_micros("prev")) / F.lit(3_600_000_000.0)
     return (pairs.select("id", F.col("prev").alias("gap_start"), F.col("next").alias("gap_end"),
                          hours.alias("gap_hours"))
