@@ -273,3 +273,10 @@ c AS (SELECT id, CASE WHEN mm.type = 'node' AND mm.ref IN (SELECT id FROM osm_no
 SELECT id, CAST(sum(missing) AS INTEGER) AS missing, CAST(count(*) AS INTEGER) AS total
 FROM c GROUP BY id HAVING sum(missing) > 0
 """
+
+INGEST_OSM_NODES_SQL = """
+SELECT id, lat, lon, CASE WHEN tags IS NULL THEN '{}' ELSE CAST(to_json(tags) AS VARCHAR) END AS tags
+FROM osm_nodes WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+"""
+
+COMPACT_NODE_TABLE_SQL = INGEST_OSM_NODES_SQL

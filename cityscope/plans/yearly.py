@@ -238,3 +238,18 @@ SELECT e, c, u = 0 AS success, n AS element_count, u AS unexpected_count FROM s,
           ('expect_column_values_to_be_between', 'uvi', 5)) AS rules(e, c, k),
   LATERAL (SELECT CAST([0, 0, pop_null, pop_out, uvi_null, uvi_out][k + 1] AS BIGINT) AS u)
 """
+
+STAGE_ROW_COUNTS_SQL = f"""
+WITH clean AS ({CLEAN_WEATHER_ROWS_SQL})
+SELECT 'weather_raw' AS stage, count(*) AS rows FROM weather_raw
+UNION ALL SELECT 'weather_clean', count(*) FROM clean
+UNION ALL SELECT 'readings_mapped', count(*) FROM clean
+          WHERE name IN ('London', 'Manchester', 'Birmingham') AND dt IS NOT NULL
+UNION ALL SELECT 'census_clean', count(*) FROM ({CLEAN_CENSUS_SQL})
+UNION ALL SELECT 'areas_mapped', count(*) FROM admin_areas WHERE name IN ('London', 'Manchester', 'Birmingham')
+UNION ALL SELECT 'yearly_index', count(*) FROM ({UVI_YEARLY_INDEX_SQL})
+"""
+
+REGISTER_YEARLY_TABLE_SQL = f"""
+SELECT region_code, year, count(*) AS rows FROM ({UVI_YEARLY_INDEX_SQL}) GROUP BY ALL
+"""
