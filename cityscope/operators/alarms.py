@@ -109,3 +109,27 @@ def alarm_episodes(metrics: DataFrame, rules: DataFrame, seconds: int = PERIOD_S
     return runs.select("metric", "resource", F.timestamp_seconds("_first").alias("first_period"),
                        F.timestamp_seconds("_last").alias("last_period"), "periods",
                        (F.col("periods") >= F.col("_need")).alias("fired"))
+
+
+def alarm_state_changes(metrics: DataFrame, rules: DataFrame, seconds: int = PERIOD_SECONDS) -> DataFrame:
+    """State changes of each alarm: the periods where it turns ``ALARM`` or back to ``OK``.
+
+    Every existing period of a ruled metric has a state, ``ALARM`` when it
+    fires and ``OK`` otherwise; a row is emitted where the state differs from
+    the previous existing period's (the first period only when it is
+    ``ALARM``). The window runs over the period table, whose length per
+    metric and resource follows the time span, not the data volume.
+    """
+    from pyspark.sql import Window
+
+    periods = breaching_periods(period_aggregates(metrics, seconds), rules)
+    fired = firing_periods(periods, seconds).select(
+        "metric", "resource", F.unix_seconds("period_start").alias("period"), F.lit(True).alias("_fires"))
+    states = (periods.select("metric", "resource", "period", "statistic")
+              .join(fired, ["metric", "resource", "period"], "left")
+              .withColumn("state", F.when(F.col("_fires"), "ALARM").otherwise("OK")))
+    prev = F.lag("state").over(Window.partitionBy("metric", "resource").orderBy("period"))
+    changes = states.withColumn("_prev", prev).filter(
+        (F.col("_prev").isNull() & (F.col("state") == "ALARM")) | (F.col("_prev") != F.col("state")))
+    return changes.select("metric", "resource", F.timestamp_seconds("period").alias("period_start"), "state",
+                          "statistic")

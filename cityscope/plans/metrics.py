@@ -35,6 +35,11 @@ def alarm_episodes(spark: SparkSession, root: str) -> DataFrame:
     return alarms.alarm_episodes(_metrics(spark, root), alarms.rules_table(spark))
 
 
+def alarm_state_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """OK/ALARM state changes of the six service alarms per metric and resource, as consoles show them."""
+    return alarms.alarm_state_changes(_metrics(spark, root), alarms.rules_table(spark))
+
+
 def late_metric_datapoints(spark: SparkSession, root: str, limit_seconds: int = LATE_LIMIT_SECONDS) -> DataFrame:
     """Arrival delay of datapoints per metric, resource and UTC day."""
     m = _metrics(spark, root)
@@ -139,3 +144,24 @@ SELECT metric, resource, make_timestamp(min(period) * 1000000) AS first_period,
        make_timestamp(max(period) * 1000000) AS last_period, count(*) AS periods, count(*) >= any_value(need) AS fired
 FROM b GROUP BY metric, resource, island
 """
+
+ALARM_STATE_TIMELINE_SQL = """
+WITH rules(metric, stat, threshold, periods) AS (VALUES
+  ('failed_queries', 'sum', 0.0, 1), ('cpu_utilization', 'avg', 80.0, 2), ('http_4xx_errors', 'sum', 10.0, 1),
+  ('http_5xx_errors', 'sum', 1.0, 1), ('failed_steps', 'sum', 0.0, 1), ('function_errors', 'sum', 1.0, 1)),
+p AS (
+  SELECT m.metric, m.resource, epoch_us(m.ts) // 1000000 - (epoch_us(m.ts) // 1000000) % 300 AS period,
+         CASE WHEN any_value(r.stat) = 'avg' THEN avg(m.value) ELSE sum(m.value) END AS statistic,
+         any_value(r.threshold) AS threshold, any_value(r.periods) AS periods
+  FROM service_metrics m JOIN rules r USING (metric)
+  GROUP BY ALL HAVING count(m.value) > 0),
+s AS (
+  SELECT p.*, CASE WHEN (SELECT count(*) FROM p AS e WHERE e.metric = p.metric AND e.resource = p.resource
+                          AND e.statistic > e.threshold
+                          AND e.period BETWEEN p.period - (p.periods - 1) * 300 AND p.period) = p.periods
+                   THEN 'ALARM' ELSE 'OK' END AS state
+  FROM p),
+c AS (SELECT *, lag(state) OVER (PARTITION BY metric, resource ORDER BY period) AS prev FROM s)
+SELECT metric, resource, make_timestamp(period * 1000000) AS period_start, state, statistic
+FROM c WHERE (prev IS NULL AND state = 'ALARM') OR prev <> state
+"""

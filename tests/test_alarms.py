@@ -59,3 +59,11 @@ def test_alarms_match_brute_force(spark):
     got = {(r.metric, r.resource, int(r.period_start.replace(tzinfo=dt.timezone.utc).timestamp()))
            for r in alarms.threshold_alarms(metrics(spark, rows), alarms.rules_table(spark)).collect()}
     assert got == brute_force(rows, alarms.DEFAULT_RULES)
+
+
+def test_state_changes(spark):
+    values = {0: 81.0, 1: 81.0, 3: 81.0, 4: 80.0, 5: 95.0, 6: 95.0}  # period 2 has no datapoint
+    rows = [("cpu_utilization", "r", BASE + i * 300 + 5, v) for i, v in values.items()]
+    out = alarms.alarm_state_changes(metrics(spark, rows), alarms.rules_table(spark)).orderBy("period_start").collect()
+    start = dt.datetime.fromtimestamp(BASE, dt.timezone.utc).replace(tzinfo=None)
+    assert [((r.period_start - start).seconds // 300, r.state) for r in out] == [(1, "ALARM"), (3, "OK"), (6, "ALARM")]

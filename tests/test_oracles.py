@@ -43,6 +43,7 @@ CASES = [
     ("uvi_composite_index", composite.uvi_composite_index, composite.UVI_COMPOSITE_INDEX_SQL),
     ("cpu_rolling_average", metrics.cpu_rolling_average, metrics.CPU_ROLLING_AVERAGE_SQL),
     ("alarm_episodes", metrics.alarm_episodes, metrics.ALARM_EPISODES_SQL),
+    ("alarm_state_timeline", metrics.alarm_state_timeline, metrics.ALARM_STATE_TIMELINE_SQL),
     ("merge_node_versions", osm.merge_node_versions, osm.LATEST_NODE_VERSIONS_SQL),
     ("node_tag_counts", osm.node_tag_counts, osm.NODE_TAG_COUNTS_SQL),
     ("way_coordinates", osm.way_coordinates, osm.WAY_COORDINATES_SQL),
