@@ -113,3 +113,8 @@ FROM w LEFT JOIN c ON c.region = w.region AND c.year = w.year
        LEFT JOIN g ON g.region = w.region AND g.year = w.year
        LEFT JOIN f ON f.region = w.region AND f.year = w.year
 """
+
+PUBLISH_COMPOSITE_SCORES_SQL = f"""
+SELECT count(*) AS row_count, min(uvi_score) AS min_score, max(uvi_score) AS max_score
+FROM ({UVI_COMPOSITE_INDEX_SQL})
+"""

@@ -41,6 +41,7 @@ CASES = [
     ("unmatched_region_years", census.unmatched_region_years, census.UNMATCHED_REGION_YEARS_SQL),
     ("rain_flood_population_index", census.rain_flood_population_index, census.RAIN_FLOOD_POPULATION_INDEX_SQL),
     ("uvi_composite_index", composite.uvi_composite_index, composite.UVI_COMPOSITE_INDEX_SQL),
+    ("publish_composite_scores", composite.publish_composite_scores, composite.PUBLISH_COMPOSITE_SCORES_SQL),
     ("cpu_rolling_average", metrics.cpu_rolling_average, metrics.CPU_ROLLING_AVERAGE_SQL),
     ("alarm_episodes", metrics.alarm_episodes, metrics.ALARM_EPISODES_SQL),
     ("alarm_state_timeline", metrics.alarm_state_timeline, metrics.ALARM_STATE_TIMELINE_SQL),
