@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
@@ -56,9 +57,36 @@ def work_dir(spark: SparkSession) -> str:
     return local
 
 
+# Folders this process created under the work folder; only these are ever removed.
+_CREATED: list[str] = []
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, not yet existing folder under the work folder, unique per call."""
-    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, not yet existing folder under the work folder, unique per call.
+
+    The folder is scratch space of this process: it is removed by
+    :func:`release_work_dirs`, which also runs when the process exits.
+    """
+    path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _CREATED.append(path)
+    return path
+
+
+def release_work_dirs() -> None:
+    """Remove the scratch folders this process created (never any other path)."""
+    from pyarrow import fs as pafs
+
+    while _CREATED:
+        path = _CREATED.pop()
+        try:
+            filesystem, local = arrow_filesystem(path)
+            if filesystem.get_file_info(local).type == pafs.FileType.Directory:
+                filesystem.delete_dir(local)
+        except OSError:
+            continue
+
+
+atexit.register(release_work_dirs)
 
 
 def as_local_path(path: str) -> str:
