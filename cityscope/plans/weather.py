@@ -58,6 +58,18 @@ def monthly_climatology(flat: DataFrame) -> DataFrame:
                  F.count_distinct(utc_year("dt")).alias("years")))
 
 
+def city_weekly_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly summary per city on ISO weeks (Monday to Sunday, UTC): readings, temperature, humidity, rain."""
+    r = readings(spark, root, rain=True)
+    day = utc_date("dt")
+    week_start = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+    return (r.groupBy("id", week_start.alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.avg("main.temp").alias("temp_mean"),
+                 F.min("main.temp").alias("temp_min"), F.max("main.temp").alias("temp_max"),
+                 F.avg("main.humidity").alias("humidity_mean"),
+                 F.coalesce(F.sum("rain"), F.lit(0.0)).alias("rain_mm")))
+
+
 def city_monthly_climatology(spark: SparkSession, root: str) -> DataFrame:
     """Per city and calendar month across all years: readings, mean temperature, years seen."""
     return monthly_climatology(flat_readings(spark, root))
@@ -379,3 +391,10 @@ WHERE NOT coalesce(is_object, false) OR kept IS NULL OR dt IS NULL OR coord IS N
    OR coord.lon IS NULL OR main IS NULL OR main.temp IS NULL OR name IS NULL
    OR trim(name, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = ''
 """
+
+CITY_WEEKLY_WEATHER_SQL = f"""
+SELECT id, CAST(date_trunc('week', CAST(dt AS DATE)) AS DATE) AS week_start, count(*) AS readings,
+       avg(temp) AS temp_mean, min(temp) AS temp_min, max(temp) AS temp_max, avg(humidity) AS humidity_mean,
+       coalesce(sum(rain), 0.0) AS rain_mm
+FROM ({FLAT_READINGS_SQL}) GROUP BY ALL
+"""

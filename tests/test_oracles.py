@@ -27,6 +27,7 @@ CASES = [
     ("uvi_grid_index", osm.uvi_grid_index, osm.UVI_GRID_INDEX_SQL),
     ("dangling_way_refs", osm.dangling_way_refs, osm.DANGLING_WAY_REFS_SQL),
     ("city_monthly_climatology", weather.city_monthly_climatology, weather.CITY_MONTHLY_CLIMATOLOGY_SQL),
+    ("city_weekly_weather", weather.city_weekly_weather, weather.CITY_WEEKLY_WEATHER_SQL),
     ("temperature_anomaly", weather.temperature_anomaly, weather.TEMPERATURE_ANOMALY_SQL),
     ("weather_condition_counts", weather.weather_condition_counts, weather.WEATHER_CONDITION_COUNTS_SQL),
     ("hottest_cities_top10", weather.hottest_cities_top10, weather.HOTTEST_CITIES_TOP10_SQL),
