@@ -28,9 +28,8 @@ def clean_census(spark: SparkSession, root: str) -> DataFrame:
     return census_rows(spark, root)
 
 
-def census_quarantine(spark: SparkSession, root: str, population_range=POPULATION_RANGE) -> DataFrame:
-    """Census lines that cannot be used, each with the first reason that applies."""
-    raw = read_table(spark, root, "census_raw")
+def quarantine_census(raw: DataFrame, population_range=POPULATION_RANGE) -> DataFrame:
+    """Census lines (all text) that cannot be used, each with the first reason that applies."""
     year = parse_int_text("year")
     pop = parse_int_text("population")
     lo, hi = population_range
@@ -43,6 +42,11 @@ def census_quarantine(spark: SparkSession, root: str, population_range=POPULATIO
             .filter(F.col("reason").isNotNull()))
 
 
+def census_quarantine(spark: SparkSession, root: str, population_range=POPULATION_RANGE) -> DataFrame:
+    """Census lines that cannot be used, each with the first reason that applies."""
+    return quarantine_census(read_table(spark, root, "census_raw"), population_range)
+
+
 def densify_census_years(spark: SparkSession, root: str, first: int = CENSUS_FIRST_YEAR,
                          last: int = CENSUS_LAST_YEAR) -> DataFrame:
     """Every census region x every year from ``first`` to ``last``, last count carried forward.

@@ -62,3 +62,40 @@ def composite_index_job(spark: SparkSession, weather: str, census: str, geo: str
     f = read_or_empty(spark, flood, composite.FLOOD_SCHEMA)
     write_overwrite(composite.uvi_composite(w, c, g, f), curated)
     return read_parquet(spark, curated)
+
+
+def weather_quarantine_job(spark: SparkSession, raw: str, quarantine: str, processed: str) -> tuple[DataFrame, DataFrame]:
+    """Validate landed weather files: bad ones (with their reason) to ``quarantine``, good rows appended to ``processed``.
+
+    Each file is checked once; the split is materialised first so both
+    writes come from one parse.
+    """
+    from pyspark.sql import functions as F
+
+    from cityscope.plans.weather import weather_file_checks
+    from cityscope.tables import materialize
+
+    landed = read_landed_files(spark, raw)
+    checked = materialize(weather_file_checks(landed), "weather_checks")
+    bad = checked.filter(F.col("reason").isNotNull())
+    good = checked.filter(F.col("reason").isNull()).drop("reason")
+    write_append(bad, quarantine)
+    write_append(good, processed)
+    return read_parquet(spark, quarantine), read_parquet(spark, processed)
+
+
+def census_quarantine_job(spark: SparkSession, raw_csv: str, quarantine: str) -> DataFrame:
+    """Census lines that cannot be used, with the reason, overwriting the quarantine table."""
+    from cityscope.plans.census import quarantine_census
+
+    write_overwrite(quarantine_census(read_csv(spark, raw_csv)), quarantine)
+    return read_parquet(spark, quarantine)
+
+
+def dedupe_readings_job(spark: SparkSession, processed_weather: str, readings_table: str) -> DataFrame:
+    """One flat row per city reading from the processed weather table, overwriting the readings table."""
+    from cityscope.operators.clean import FLAT_WEATHER_COLUMNS, flatten_weather, weather_readings
+
+    flat = flatten_weather(weather_readings(read_parquet(spark, processed_weather)))
+    write_overwrite(flat.select(*FLAT_WEATHER_COLUMNS), readings_table)
+    return read_parquet(spark, readings_table)

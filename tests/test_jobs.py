@@ -69,3 +69,20 @@ def test_census_yearly_and_composite_jobs(spark, scratch):
                                     scratch + "/no_flood_here", scratch + "/composite")
     scores = sorted(r.uvi_score for r in comp.collect())
     assert len(scores) == 2 and abs(scores[-1] - (0.3 * 9000 + 0.2)) < 1e-9
+
+
+def test_quarantine_and_dedupe_jobs(spark, scratch):
+    rows = [("good.json", T25, doc("London", T25)), ("again.json", T25, doc("London", T25)),
+            ("bad.json", T25, "{oops"), ("nodt.json", T25, doc("London", "later"))]
+    land_raw(raw_rows(spark, rows), scratch + "/raw").collect()
+    bad, good = jobs.weather_quarantine_job(spark, scratch + "/raw", scratch + "/quarantine", scratch + "/processed")
+    assert dict(map(tuple, bad.select("file_name", "reason").collect())) == {"bad.json": "unparsable", "nodt.json": "bad_dt"}
+    assert sorted(r.file_name for r in good.collect()) == ["again.json", "good.json"]
+    flat = jobs.dedupe_readings_job(spark, scratch + "/processed", scratch + "/readings")
+    assert [r.file_name for r in flat.collect()] == ["good.json"]
+    os.makedirs(scratch + "/csv")
+    with open(scratch + "/csv/p.csv", "w") as f:
+        # Made-up census lines.
+        f.write("region_code,year,population,source_file\nLON,2021,999,p.csv\n,2021,5000,p.csv\nMAN,x,5000,p.csv\n")
+    q = jobs.census_quarantine_job(spark, scratch + "/csv", scratch + "/census_q")
+    assert sorted(r.reason for r in q.collect()) == ["bad_year", "no_region", "out_of_range"]
