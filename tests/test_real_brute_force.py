@@ -97,3 +97,46 @@ def test_vertices_and_extents(spark, sf001):
         xs = [v[0] for k, v in expected.items() if k[0] == osm_id]
         ys = [v[1] for k, v in expected.items() if k[0] == osm_id]
         assert (e.min_lon, e.max_lon, e.min_lat, e.max_lat) == (min(xs), max(xs), min(ys), max(ys))
+
+
+def test_geoparquet_matches_reprojected_vertices(spark, sf001):
+    from cityscope.functions import wkb
+
+    rows = {r.osm_id: r for r in areas.admin_areas_geoparquet(spark, sf001).collect()}
+    raw = {r["osm_id"]: r for r in pq.read_table(f"{sf001}/admin_areas.parquet").to_pylist()}
+    assert set(rows) == set(raw) and all(r.srid == 4326 for r in rows.values())
+    verts = {}
+    for v in areas.admin_areas_to_wgs84(spark, sf001).collect():
+        verts.setdefault(v.osm_id, {})[(v.polygon, v.ring, v.point)] = (v.lon, v.lat)
+    for osm_id, r in rows.items():
+        for col in ("name", "admin_level", "boundary", "other_tags"):
+            assert getattr(r, col) == raw[osm_id][col]
+        if osm_id not in verts:
+            assert r.geometry is None
+            continue
+        gtype, polys = wkb.decode_polygonal(r.geometry)
+        assert gtype == wkb.decode_polygonal(raw[osm_id]["geometry"])[0]
+        got = {(p, ri, k): tuple(xy) for p, rings in enumerate(polys, 1) for ri, ring in enumerate(rings, 1)
+               for k, xy in enumerate(ring.tolist(), 1)}
+        assert set(got) == set(verts[osm_id])
+        assert all(abs(got[k][0] - verts[osm_id][k][0]) <= 1e-9 and abs(got[k][1] - verts[osm_id][k][1]) <= 1e-9
+                   for k in got)
+
+
+def test_profile_and_sample_of_yearly_index(spark, sf001):
+    from cityscope.plans import yearly
+
+    index = yearly.uvi_yearly_index(spark, sf001)
+    n = index.count()
+    prof = [(r.position, r.column, r.data_type, r.row_count)
+            for r in yearly.profile_yearly_index(spark, sf001, show=False).collect()]
+    expected = ["id bigint", "dt timestamp", "osm_id bigint", "population int", "temp double", "humidity bigint",
+                "clouds bigint", "uvi double", "region_code string", "year int"]
+    assert [f"{c} {t}" for _, c, t, _ in prof] == expected
+    assert [p for p, _, _, _ in prof] == list(range(1, 11)) and {rc for *_, rc in prof} == {n}
+    sample = [tuple(r) for r in yearly.export_yearly_sample_csv(spark, sf001).collect()]
+    pool = [tuple(r) for r in index.select("region_code", "year", "population", "uvi").collect()]
+    assert len(sample) == min(10, n)
+    for row in sample:
+        assert row in pool
+        pool.remove(row)
