@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cityscope.functions import utc_date
 from cityscope.operators import alarms
 
 METRIC_SCHEMA = "metric string, resource string, ts timestamp, value double, received_at timestamp"
@@ -61,27 +62,46 @@ def drop_late(batch: DataFrame, watermark_before: F.Column, limit_seconds: int)
 
 
 def _partial_periods(kept: DataFrame) -> DataFrame:
-    """Per metric, resource and 300-second period: count and sum of the non-NULL values."""
+    """Per metric, resource and 300-second period: count and sum of the non-NULL values, with its UTC day."""
     p = alarms.period_aggregates(kept)
-    return p.select("metric", "resource", "period", "datapoints", "total")
+    return p.select("metric", "resource", "period", "datapoints", "total",
+                    F.date_from_unix_date(F.floor(F.col("period") / F.lit(86400)).cast("int")).alias("day"))
 
 
-def _emit_new_alarms(spark: SparkSession, base: str, batch_id: int, rules: DataFrame) -> None:
-    """Append the periods that fire now and were not emitted by an earlier batch."""
-    partials = spark.read.parquet(f"{base}/partials").filter(F.col("batch_id") <= batch_id)
+def _write_by_day(df: DataFrame, path: str) -> None:
+    """Write into ``day=.../batch_id=...`` folders, replacing only the folders this batch writes."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch_id").parquet(path))
+
+
+def _emit_new_alarms(spark: SparkSession, base: str, batch_id: int, days: list, rules: DataFrame) -> None:
+    """Append the periods that fire now and were not emitted by an earlier batch.
+
+    Only the days this batch touched (and the day before each, for runs that
+    cross midnight) are read, so a batch costs what it touched, not the
+    stream's whole history.
+    """
+    import datetime as dt
+
+    wanted = sorted({d for day in days for d in (day, day - dt.timedelta(days=1))})
+    partials = (spark.read.parquet(f"{base}/partials")
+                .filter(F.col("day").isin(wanted) & (F.col("batch_id") <= batch_id)))
     periods = (partials.groupBy("metric", "resource", "period")
                .agg(F.sum("datapoints").alias("datapoints"), F.sum("total").alias("total"))
                .withColumn("average", F.col("total") / F.col("datapoints"))
                .withColumn("maximum", F.lit(None).cast("double")))
     firing = alarms.firing_periods(alarms.breaching_periods(periods, rules))
+    firing = firing.withColumn("day", utc_date("period_start"))
+    firing = firing.filter(F.col("day").isin(days))
     try:
-        before = (spark.read.parquet(f"{base}/emitted").filter(F.col("batch_id") < batch_id)
+        before = (spark.read.parquet(f"{base}/emitted")
+                  .filter(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
                   .select("metric", "resource", "period_start"))
         firing = firing.join(before, ["metric", "resource", "period_start"], "left_anti")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-    firing.write.mode("overwrite").parquet(f"{base}/emitted/batch_id={batch_id}")
+    _write_by_day(firing.withColumn("batch_id", F.lit(batch_id)), f"{base}/emitted")
 
 
 def stream_kept_metrics(spark: SparkSession, src: str, dst: str, checkpoint: str,
@@ -92,10 +112,11 @@ def stream_kept_metrics(spark: SparkSession, src: str, dst: str, checkpoint: str
     Files must land in ``received_at`` order, with all rows of one
     ``received_at`` in one file. Each micro-batch ``n`` reads the newest time
     seen by batches before it from ``dst/seen``, writes its kept rows to
-    ``dst/kept/batch_id=n``, their per-period sums to ``dst/partials``, its
-    newest time to ``dst/seen``, and the periods that now fire for the first
-    time to ``dst/emitted``. Every write overwrites its ``batch_id`` folder,
-    so a replayed batch after a restart gives the same result.
+    ``dst/kept/batch_id=n``, their per-period sums to ``dst/partials`` (by
+    day), its newest time to ``dst/seen``, and the periods that now fire for
+    the first time to ``dst/emitted`` (by day). Every write replaces only its
+    own ``batch_id`` folders, so a replayed batch after a restart gives the
+    same result.
     """
     base = dst.rstrip("/")
     rows = metric_stream(spark, src, files_per_batch=files_per_batch)
@@ -113,9 +134,13 @@ def stream_kept_metrics(spark: SparkSession, src: str, dst: str, checkpoint: str
         kept_path = f"{base}/kept/batch_id={batch_id}"
         drop_late(batch, mark, limit_seconds).write.mode("overwrite").parquet(kept_path)
         kept = spark.read.parquet(kept_path)
-        _partial_periods(kept).write.mode("overwrite").parquet(f"{base}/partials/batch_id={batch_id}")
+        partials = _partial_periods(kept).withColumn("batch_id", F.lit(batch_id))
+        _write_by_day(partials, f"{base}/partials")
         batch.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(f"{base}/seen/batch_id={batch_id}")
-        _emit_new_alarms(spark, base, batch_id, rules)
+        days = [r.day for r in spark.read.parquet(f"{base}/partials").filter(F.col("batch_id") == batch_id)
+                .select("day").distinct().collect()]
+        if days:
+            _emit_new_alarms(spark, base, batch_id, days, rules)
 
     query = (rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -132,4 +157,4 @@ def stream_threshold_alarms(spark: SparkSession, dst: str) -> DataFrame:
 
 def emitted_alarms(spark: SparkSession, dst: str) -> DataFrame:
     """The alarm log: each firing period once, with the batch that first emitted it."""
-    return spark.read.parquet(f"{dst.rstrip('/')}/emitted")
+    return spark.read.parquet(f"{dst.rstrip('/')}/emitted").drop("day")
