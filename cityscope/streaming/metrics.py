@@ -49,7 +49,9 @@ def drop_late(batch: DataFrame, watermark_before: F.Column, limit_seconds: int)
 
     The newest earlier time of a row is the greatest ``ts`` of all rows that
     arrived strictly before it: ``watermark_before`` (from earlier batches)
-    or rows of this batch with a smaller ``received_at``.
+    or rows of this batch with a smaller ``received_at``. The running maximum
+    is taken over the batch's distinct arrival times, a table bounded by the
+    micro-batch size.
     """
     arrivals = batch.groupBy("received_at").agg(F.max("ts").alias("_max_ts"))
     w = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
