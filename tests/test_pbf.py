@@ -43,3 +43,15 @@ def test_corrupt_block_reported_and_strict_raises(spark, scratch):
     assert kinds["error"] == 1 and kinds["node"] == 3 and kinds["way"] == 1
     with pytest.raises(Exception):
         decode_osm(spark, scratch, min_bytes=0, strict=True).collect()
+
+
+def test_boundaries_from_pbf(spark, scratch):
+    from cityscope.plans.areas import standardise_pbf_boundaries
+    from tests.pbf_fixture import pbf_file
+
+    write(scratch + "/pbf", "a.osm.pbf", pbf_file())
+    # The fixture's way 200 is closed but tagged highway (not an area); relation 300 uses it as its outer ring.
+    out = standardise_pbf_boundaries(spark, scratch + "/pbf", scratch + "/geo", bbox=(-0.2, 51.4, 0.0, 51.6))
+    rows = out.collect()
+    assert [(r.kind, r.id) for r in rows] == [("relation", 300)]
+    assert all(r.srid == 4326 for r in rows)
