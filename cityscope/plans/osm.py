@@ -60,11 +60,14 @@ def node_tag_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grid_node_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Current nodes per 0.01-degree cell, and those with tags."""
+    """Current nodes per 0.01-degree cell, and those with tags.
+
+    Current nodes hold each id once, so plain counts are distinct counts and
+    the aggregation combines map-side without a distinct-expansion shuffle.
+    """
     cur = grid_cells(osm.current_nodes(_nodes(spark, root)))
     return (cur.groupBy("lat_round", "lon_round")
-            .agg(F.count_distinct("id").alias("nodes"),
-                 F.count_distinct(F.when(F.size("tags") > 0, F.col("id"))).alias("tagged")))
+            .agg(F.count(F.lit(1)).alias("nodes"), F.count_if(F.size("tags") > 0).alias("tagged")))
 
 
 def ingest_osm_nodes(spark: SparkSession, root: str, bbox: Sequence[float] | None = None) -> DataFrame:
