@@ -48,12 +48,18 @@ def work_dir(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jsc_dir.isDefined():
-        return jsc_dir.get().rstrip("/")
+    try:
+        context = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        context = None
+    if context is not None:
+        jsc_dir = context._jsc.sc().getCheckpointDir()
+        if jsc_dir.isDefined():
+            return jsc_dir.get().rstrip("/")
     local = tempfile.mkdtemp(prefix="cityscope-")
     spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    if context is not None:
+        context.setCheckpointDir(local)
     return local
 
 

@@ -29,8 +29,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     shuffle). A small input stored as one row group would otherwise be parsed
     by a single task; a round-robin repartition lets every core share it.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    if splits >= target:
         return df
     return df.repartition(target)
 
