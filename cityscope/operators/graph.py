@@ -48,9 +48,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     e = materialize(edges.select("a", "b").filter(F.col("a") != F.col("b")).distinct(), "cc_edges")
     for _ in range(max_rounds):
         nxt = materialize(_small_star(_large_star(e)), "cc_edges")
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        # Both edge sets are distinct, so equal sizes and one containment mean equal sets.
+        unchanged = nxt.count() == e.count() and nxt.exceptAll(e).isEmpty()
         e = nxt
-        if changed == 0:
+        if unchanged:
             break
     else:
         raise RuntimeError("connected components did not converge")
