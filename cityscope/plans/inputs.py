@@ -35,6 +35,7 @@ def flat_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def census_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned census rows (region code and population present, year and population as int)."""
     return clean_census(read_table(spark, root, "census_raw"))
 
 
