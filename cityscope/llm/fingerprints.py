@@ -33,7 +33,7 @@ def paragraphs(text: Column) -> Column:
     A line ends a paragraph, and so does a sentence, so that a change within a
     long line leaves the rest of it alike.
     """
-    pieces = F.transform(F.split(F.coalesce(text, F.lit("")), r"\n|(?<=[.!?]) "), F.trim)
+    pieces = F.transform(F.split(F.coalesce(text, F.lit("")), r"\n|(?<=[.!?]) "), lambda p: F.trim(p))
     return F.transform(F.filter(pieces, lambda p: p != ""), lambda p: F.xxhash64(p))
 
 

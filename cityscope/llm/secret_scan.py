@@ -116,7 +116,7 @@ def secret_report(documents: DataFrame) -> DataFrame:
     """
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     base = F.filter("found", lambda s: s.kind.isin(*BASE_KINDS))
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
-              for kind in BASE_KINDS]
+    kinds = F.transform("found", lambda s: s.kind)
+    counts = [F.size(F.filter(kinds, F.lit(kind).eqNullSafe)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
     return (documents.select("doc_id", secret_spans(F.col("text")).alias("found"))
             .select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans")))
