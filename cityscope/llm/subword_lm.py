@@ -123,7 +123,7 @@ def _count_words(documents: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 32 << 20):
+            for part in slices(batch, 12 << 20):
                 _, words, place, lengths = word_index(part.column(0).to_pylist())
                 trained = np.repeat(part.column(1).to_numpy(zero_copy_only=False), lengths)
                 yield pa.RecordBatch.from_arrays(

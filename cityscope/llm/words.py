@@ -97,7 +97,7 @@ def word_index(texts: Iterable[str | None]) -> tuple[np.ndarray, list[bytes], np
     return hashes, found, place, np.concatenate([np.diff(b[4], prepend=0) for b in blocks])
 
 
-def slices(batch: pa.RecordBatch, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, size: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into parts of about ``size`` bytes, to bound what is worked on at a time."""
     rows = max(1, batch.num_rows * size // max(batch.nbytes, size))
     for at in range(0, batch.num_rows, rows):
