@@ -49,15 +49,22 @@ def ring_contains(ring: np.ndarray, x: float, y: float) -> bool:
     return bool(np.count_nonzero(straddle & cross) % 2)
 
 
+def ring_area(ring: np.ndarray) -> float:
+    """Area of a closed ring of (x, y), whichever way it runs."""
+    x, y = ring[:, 0] - ring[0, 0], ring[:, 1] - ring[0, 1]
+    return abs(float(np.sum(x[:-1] * y[1:] - x[1:] * y[:-1]))) / 2
+
+
 def assemble_polygons(outers: list[np.ndarray], inners: list[np.ndarray]) -> list[list[np.ndarray]] | None:
-    """Polygons (outer ring first) with each inner ring under the first outer that holds it.
+    """Polygons (outer ring first) with each inner ring under the smallest outer that holds it.
 
     Returns None when an inner ring lies in no outer ring.
     """
     polygons = [[o] for o in outers]
+    by_size = sorted(polygons, key=lambda polygon: ring_area(polygon[0]))
     for inner in inners:
         x, y = inner[0]
-        for poly in polygons:
+        for poly in by_size:
             if ring_contains(poly[0], x, y):
                 poly.append(inner)
                 break

@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityscope.functions import region_code, utc_year, weighted_score
-from cityscope.operators.clean import with_constants
+from cityscope.operators.clean import clean_census, clean_weather, with_constants
 from cityscope.operators.joins import join_optional, join_small
 from cityscope.operators.quality import score_summary
-from cityscope.plans.inputs import CLEAN_CENSUS_SQL, CLEAN_WEATHER_ROWS_SQL, clean_weather_rows
-from cityscope.operators.clean import clean_census
+from cityscope.plans.inputs import CLEAN_CENSUS_SQL, CLEAN_WEATHER_ROWS_SQL
 from cityscope.session import fresh_dir
 from cityscope.sinks.tables import load_table, register_table, write_overwrite
 from cityscope.sources.files import read_or_empty
-from cityscope.tables import table_path
+from cityscope.tables import spread, table_path
 
 # Region and year every geo row is stamped with, and its exposure.
 GEO_STAMP = {"region": "LON", "year": 2025, "infra_exposure": 1.0}
@@ -64,7 +63,8 @@ def project_scores(df: DataFrame, region: str = "region", time: str = "timestamp
 
 def uvi_composite_index(spark: SparkSession, root: str) -> DataFrame:
     """Composite index over the raw tables in ``root``; a missing table counts as empty."""
-    weather = clean_weather_rows(spark, root)
+    landed = read_or_empty(spark, table_path(root, "weather_raw"), "file_name string, body string")
+    weather = clean_weather(spread(landed.select("file_name", "body")), keep=("file_name",))
     census = clean_census(read_or_empty(spark, table_path(root, "census_raw"), CENSUS_RAW_SCHEMA))
     areas = read_or_empty(spark, table_path(root, "admin_areas"), AREAS_SCHEMA)
     flood = read_or_empty(spark, table_path(root, "flood_zones"), FLOOD_SCHEMA)

@@ -56,7 +56,7 @@ def composite_index_job(spark: SparkSession, weather: str, census: str, geo: str
 
     A missing input counts as an empty table; a failed write fails the job.
     """
-    w = read_parquet(spark, weather)
+    w = read_or_empty(spark, weather, clean_weather(spark.createDataFrame([], "file_name string, body string")).schema)
     c = read_or_empty(spark, census, "region_code string, year int, population int, source_file string")
     g = read_or_empty(spark, geo, "osm_id bigint")
     f = read_or_empty(spark, flood, composite.FLOOD_SCHEMA)

@@ -27,9 +27,10 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("region_cod
     """Overwrite the whole dataset, laid out as ``key=value`` folders.
 
     Rows are clustered by the partition keys first so each task writes few
-    folders instead of one file per key per task.
+    folders instead of one file per key per task; adaptive execution splits the
+    rows of a frequent key over several tasks.
     """
-    (df.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(*by).parquet(path))
     return path
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from cityscope.sources.files import scan_files
 
-# Files smaller than this are skipped by the ingestion jobs (placeholders and stubs).
-DEFAULT_MIN_BYTES = 50_000
+# Every file is read; a larger minimum leaves out placeholders and stubs.
+DEFAULT_MIN_BYTES = 0
 
 BLOCK_SCHEMA = "path string, offset bigint, size bigint, type string, error string"
 

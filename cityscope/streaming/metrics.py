@@ -8,12 +8,14 @@ from pyspark.sql.types import StructType
 
 from cityscope.functions import utc_date
 from cityscope.operators import alarms
+from cityscope.streaming.weather import MAX_FILE_AGE
 
 METRIC_SCHEMA = "metric string, resource string, ts timestamp, value double, received_at timestamp"
 DEFAULT_FILES_PER_BATCH = 100
 
 # How long after its arrival an exact repeat of a delivery may still arrive.
-REPEAT_HORIZON = "1 hour"
+# A row that arrives later than this behind the newest one is dropped, so it allows for slow uploaders.
+REPEAT_HORIZON = "7 days"
 
 # Datapoints whose time is this far behind the newest seen time are dropped.
 LATENESS_LIMIT_SECONDS = 600
@@ -22,7 +24,8 @@ LATENESS_LIMIT_SECONDS = 600
 def metric_stream(spark: SparkSession, src: str, schema: StructType | str = METRIC_SCHEMA,
                   files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """Metric datapoints from Parquet files landing under ``src``, in landing order."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(src)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option(
+        "maxFileAge", MAX_FILE_AGE).parquet(src)
 
 
 def ingest_metrics_incremental(spark: SparkSession, src: str, dst: str, checkpoint: str,

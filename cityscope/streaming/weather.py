@@ -10,6 +10,10 @@ from cityscope.operators.clean import clean_weather
 
 DEFAULT_FILES_PER_BATCH = 5000
 
+# Spark skips files older than this, counted back from the newest one, and forgets their names;
+# landed files may be late by any time, so none is too old.
+MAX_FILE_AGE = "36500d"
+
 
 def landed_weather_stream(spark: SparkSession, src: str, suffix: str = ".json",
                           files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
@@ -19,7 +23,7 @@ def landed_weather_stream(spark: SparkSession, src: str, suffix: str = ".json",
     a file name that lands again is not read again.
     """
     stream = (spark.readStream.format("text").option("wholetext", True)
-              .option("pathGlobFilter", f"*{suffix}").option("maxFilesPerTrigger", files_per_batch)
+              .option("pathGlobFilter", f"*{suffix}").option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE)
               .load(src))
     return stream.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
 

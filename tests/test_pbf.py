@@ -32,8 +32,9 @@ def test_decode_entities(spark, scratch):
 def test_size_threshold(spark, scratch):
     write(scratch, "small.osm.pbf", pbf_file(pad_to=49_999))
     write(scratch, "big.osm.pbf", pbf_file(pad_to=50_000))
-    paths = {r.path.rsplit("/", 1)[-1] for r in decode_osm(spark, scratch).select("path").distinct().collect()}
-    assert paths == {"big.osm.pbf"}
+    paths = lambda rows: {r.path.rsplit("/", 1)[-1] for r in rows.select("path").distinct().collect()}
+    assert paths(decode_osm(spark, scratch)) == {"small.osm.pbf", "big.osm.pbf"}
+    assert paths(decode_osm(spark, scratch, min_bytes=50_000)) == {"big.osm.pbf"}
 
 
 def test_corrupt_block_reported_and_strict_raises(spark, scratch):
