@@ -79,7 +79,9 @@ def test_quality_keeps_good_texts(spark):
     bad = lambda: " ".join("".join(draw.choice("qxzj#%") for _ in range(6)) for _ in range(60))
     rows = [(k, good() if k % 4 else bad(), "en" if k % 3 else None) for k in range(400)] + [(400, None, "en"), (401, "", "xx")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    labels = spark.createDataFrame([(k, int(k % 4 > 0), None) for k in range(0, 300)], "doc_id long, quality int, toxic int")
+    rows += [(k, text, "en") for k in range(402, 442) for text in [" " if k % 2 else None]]  # labelled good, but without words
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(k, int(k % 4 > 0), None) for k in range(0, 300)] + [(k, 1, 0) for k in range(402, 442)], "doc_id long, quality int, toxic int")
     judged = {r.doc_id: r.good for r in classify_documents(docs, labels).collect()}
     assert len(judged) == len(rows) and not judged[400] and not judged[401]
     assert np.mean([judged[k] == (k % 4 > 0) for k in range(300, 400)]) > 0.97
