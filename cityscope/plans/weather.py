@@ -17,7 +17,7 @@ from cityscope.operators.joins import join_small
 from cityscope.operators.sequence import consecutive_pairs
 from cityscope.plans.inputs import (CLEAN_WEATHER_ROWS_SQL, FLAT_READINGS_SQL, READINGS_SQL, clean_weather_rows, flat_readings,
                                     readings)
-from cityscope.sources.weather import WEATHER_FIELDS, parse_weather
+from cityscope.sources.weather import WEATHER_FIELDS, is_one_object, parse_weather
 from cityscope.operators.upsert import upsert_parquet
 from cityscope.session import fresh_dir
 from cityscope.sinks.raw import land_raw
@@ -201,7 +201,7 @@ QUARANTINE_REASONS = ("unparsable", "no_observation", "bad_dt", "no_coord", "no_
 def weather_file_checks(raw: DataFrame) -> DataFrame:
     """Each landed file once with ``reason``: the first failed check, NULL when good."""
     files = raw.select("file_name", "body").dropDuplicates(["file_name"])
-    files = files.withColumn("_is_object", F.json_object_keys("body").isNotNull())
+    files = files.withColumn("_is_object", is_one_object("body"))
     parsed = parse_weather(files, keep=("file_name", "_is_object"))
     empty = ~F.greatest(*[F.col(c).isNotNull() for c in WEATHER_FIELDS])
     dt = epoch_to_timestamp("dt")
@@ -221,8 +221,10 @@ def weather_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return checks.filter(F.col("reason").isNotNull()).select("file_name", "reason")
 
 
-# Fields whose JSON types are tracked, as JSON paths.
+# Fields whose JSON types are tracked, and a schema that reads each with its own type.
 TRACKED_FIELDS = ("dt", "name", "coord.lat", "main.temp", "main.humidity", "clouds.all", "weather")
+TRACKED_SCHEMA = ("dt variant, name variant, coord struct<lat: variant>, main struct<temp: variant, humidity: variant>, "
+                  "clouds struct<all: variant>, weather variant")
 
 
 def json_type_of(variant_value) -> F.Column:
@@ -236,15 +238,17 @@ def json_type_of(variant_value) -> F.Column:
             .otherwise(F.lower(s)))
 
 
+def field_types(files: DataFrame) -> DataFrame:
+    """``(field, json_type)``: one row per tracked field of every document in ``body`` that is one JSON object."""
+    docs = files.filter(is_one_object("body")).select(F.inline(F.array(F.from_json("body", TRACKED_SCHEMA))))
+    return docs.select(F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), json_type_of(F.col(f)).alias("json_type")) for f in TRACKED_FIELDS])).alias("_f")).select("_f.*")
+
+
 def weather_field_types(spark: SparkSession, root: str) -> DataFrame:
     """Files per tracked field and the JSON type its value arrives with."""
     files = read_table(spark, root, "weather_raw").select("file_name", "body").dropDuplicates(["file_name"])
-    docs = (files.select(F.try_parse_json("body").alias("_v"))
-            .filter(F.col("_v").isNotNull() & F.schema_of_variant("_v").startswith("OBJECT")))
-    per_field = docs.select(F.explode(F.array(*[
-        F.struct(F.lit(f).alias("field"), json_type_of(F.variant_get("_v", f"$.{f}", "variant")).alias("json_type"))
-        for f in TRACKED_FIELDS])).alias("_f")).select("_f.*")
-    return per_field.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("files"))
+    return field_types(files).groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("files"))
 
 
 CURRENT_CONDITION_COLUMNS = ["id", "dt", "file_name", "name", "temp", "humidity", "weather_main"]

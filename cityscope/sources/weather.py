@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType,
-                               StructField, StructType)
+from pyspark.sql.types import (ArrayType, DataType, DoubleType, LongType, StringType,
+                               StructField, StructType, VariantType)
 
 # The fields of a weather document the jobs use. Other fields are ignored.
 WEATHER_SCHEMA = StructType([
@@ -29,6 +29,33 @@ WEATHER_WITH_RAIN_SCHEMA = StructType(WEATHER_SCHEMA.fields + [
     StructField("rain", StructType([StructField("1h", DoubleType())]))])
 
 
+def is_one_object(body: str) -> Column:
+    """Whether a text is exactly one JSON object: not cut off, and with nothing but white space around it."""
+    text = F.btrim(F.col(body), F.lit(" \t\r\n"))
+    whole = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1
+    return F.coalesce(text.startswith("{") & text.endswith("}") & whole, F.lit(False))
+
+
+def _with_variants(kind: DataType) -> DataType:
+    """``kind`` with every string declared as a variant, which keeps the JSON type of its value."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _with_variants(f.dataType)) for f in kind])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_variants(kind.elementType))
+    return VariantType() if isinstance(kind, StringType) else kind
+
+
+def _strings_only(value: Column, kind: DataType) -> Column:
+    """Turn the variants of :func:`_with_variants` back into strings; values of other JSON types become NULL."""
+    if isinstance(kind, StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    if kind == _with_variants(kind):
+        return value
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda x: _strings_only(x, kind.elementType))
+    return F.when(value.isNotNull(), F.struct(*[_strings_only(value[f.name], f.dataType).alias(f.name) for f in kind]))
+
+
 def parse_weather(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("file_name",),
                   schema: StructType = WEATHER_SCHEMA) -> DataFrame:
     """Parse JSON document text with the declared schema, one column per field.
@@ -41,8 +68,10 @@ def parse_weather(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("f
     document is parsed exactly once: filters on the fields stay above the
     parse instead of being pushed down with one parse per referenced field.
     """
-    parsed = F.from_json(F.col(body), schema, {"mode": "PERMISSIVE"})
-    return df.select(*keep, F.inline(F.array(parsed)))
+    document = F.when(is_one_object(body), F.col(body))
+    parsed = F.from_json(document, _with_variants(schema), {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
+    return df.select(*keep, F.inline(F.array(parsed))).select(
+        *keep, *[_strings_only(F.col(f.name), f.dataType).alias(f.name) for f in schema])
 
 
 def read_landed_files(spark: SparkSession, path: str, suffix: str = ".json") -> DataFrame:

@@ -80,15 +80,33 @@ def test_quarantine_reasons(spark, tmp_path):
 
 
 def test_field_types(spark):
-    from cityscope.plans.weather import TRACKED_FIELDS, json_type_of
-    body = '{"dt":"12","name":null,"coord":{"lat":1},"main":{"temp":2.5,"humidity":3},"clouds":[],"weather":{}}'
-    df = spark.createDataFrame([(body,)], "body string").select(F.try_parse_json("body").alias("v"))
-    got = dict(zip(TRACKED_FIELDS, df.select(*[json_type_of(F.variant_get("v", f"$.{f}", "variant"))
-                                               for f in TRACKED_FIELDS]).first()))
+    bodies = ['{"dt":"12","name":null,"coord":{"lat":1},"main":{"temp":2.5,"humidity":3},"clouds":[],"weather":{}}',
+              '{"dt":1} and more', '{"dt":1']
+    got = dict(W.field_types(spark.createDataFrame([(b,) for b in bodies], "body string")).collect())
     assert got == {"dt": "string", "name": "null", "coord.lat": "integer", "main.temp": "decimal",
                    "main.humidity": "integer", "clouds.all": "absent", "weather": "object"}
 
 
+def test_only_whole_single_objects_count(spark):
+    # Made-up damage: one document cut at every length, and texts around it.
+    whole = doc("London", T0)
+    bodies = [whole[:k] for k in range(len(whole))] + [whole + whole, whole + "," + whole, whole + " x", "[" + whole + "]", "x" + whole]
+    rows = [(f"{k}.json", T0, body) for k, body in enumerate(bodies)]
+    broken = raw_rows(spark, rows)
+    assert clean_weather(broken.select("file_name", "body")).count() == 0
+    assert {r.reason for r in W.weather_file_checks(broken).collect()} == {"unparsable"}
+    assert W.field_types(broken).count() == 0
+    assert clean_weather(raw_rows(spark, [("a.json", T0, f"\n {whole}\t")]).select("file_name", "body")).first().name == "London"
+
+
+def test_values_of_other_json_types_are_null(spark):
+    body = ('{"id":1,"id":2,"name":5,"coord":{"lat":"NaN","lon":1},"main":{"temp":"1.5","temp_min":"Infinity"},'
+            '"weather":[{"main":3,"description":"rain"},null]}')
+    row = clean_weather(spark.createDataFrame([("a", body)], "file_name string, body string")).first()
+    assert (row.id, row.name, row.coord.lat, row.coord.lon, row.main.temp, row.main.temp_min) == (2, None, None, 1.0, None, None)
+    assert row.weather[0].main is None and row.weather[0].description == "rain" and row.weather[1] is None
+
+
 def test_trailing_sums_match_brute_force(spark):
     from cityscope.operators.sequence import trailing_sums
 
