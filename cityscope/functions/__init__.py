@@ -10,6 +10,7 @@ from cityscope.functions.scalars import (
     period_start,
     region_code,
     snap_to_grid,
+    stored_tag,
     tags_to_json,
     utc_date,
     utc_hour,

@@ -73,6 +73,12 @@ def tags_to_json(c: Column | str) -> Column:
     return F.when(c.isNull(), F.lit("{}")).otherwise(F.to_json(c))
 
 
+def stored_tag(tags: Column | str, key: str) -> Column:
+    """The value of ``key`` in text such as ``"a"=>"1","b"=>"2"``; NULL if it is absent."""
+    pattern = rf'(?:^|,)\s*"\Q{key}\E"=>"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+    return F.when(_col(tags).rlike(pattern), F.regexp_extract(_col(tags), pattern, 1))
+
+
 def region_code(name: Column | str, mapping: Mapping[str, str] = REGION_CODES,
                 default: str | None = None) -> Column:
     """Exact lookup of a region code by name; unknown or NULL names get ``default``."""

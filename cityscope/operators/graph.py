@@ -22,9 +22,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the least node of its neighbourhood."""
+    """Link every larger neighbour of a node to the least node of its neighbourhood.
+
+    The least nodes are written first: adaptive execution then splits the join
+    at a node with very many neighbours, which it can't do right behind an aggregate.
+    """
     nb = _both_ways(edges)
-    least = nb.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    least = materialize(nb.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "cc_least")
     return (nb.filter(F.col("b") > F.col("a")).join(least, "a")
             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 

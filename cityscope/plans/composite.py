@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityscope.functions import region_code, utc_year, weighted_score
-from cityscope.operators.clean import clean_census, clean_weather, with_constants
+from cityscope.operators.clean import clean_census, clean_weather, drop_if_present, rename_if_present, with_constants
 from cityscope.operators.joins import join_optional, join_small
 from cityscope.operators.quality import score_summary
-from cityscope.plans.inputs import CLEAN_CENSUS_SQL, CLEAN_WEATHER_ROWS_SQL
+from cityscope.plans.areas import region_population_density
+from cityscope.plans.census import flood_risk_resolved
+from cityscope.plans.inputs import CLEAN_CENSUS_SQL, CLEAN_WEATHER_ROWS_SQL, flat_readings
+from cityscope.plans.weather import with_anomaly
 from cityscope.session import fresh_dir
 from cityscope.sinks.tables import load_table, register_table, write_overwrite
 from cityscope.sources.files import read_or_empty
-from cityscope.tables import spread, table_path
+from cityscope.tables import materialize, spread, table_path
 
 # Region and year every geo row is stamped with, and its exposure.
 GEO_STAMP = {"region": "LON", "year": 2025, "infra_exposure": 1.0}
@@ -31,6 +34,17 @@ AREAS_SCHEMA = ("osm_id bigint, name string, admin_level string, boundary string
                 "srid int, geometry binary")
 
 
+def demographics(census: DataFrame) -> DataFrame:
+    """``(region, year, population_density)`` from census rows; ``pop_year`` may stand for ``year``.
+
+    An existing ``population_density`` is used as it is; without one the head count takes its place.
+    """
+    if "population_density" in census.columns:
+        census = drop_if_present(census, ["population"])
+    named = rename_if_present(census, {"region_code": "region", "pop_year": "year", "population": "population_density"})
+    return named.filter(F.col("year").isNotNull()).select("region", "year", "population_density")
+
+
 def uvi_composite(weather: DataFrame, census: DataFrame, areas: DataFrame, flood: DataFrame) -> DataFrame:
     """The composite index from clean weather rows, clean census rows, admin areas and flood rows.
 
@@ -42,13 +56,12 @@ def uvi_composite(weather: DataFrame, census: DataFrame, areas: DataFrame, flood
     facts = weather.select(region_code("name", default="UNK").alias("region"),
                            utc_year("dt").alias("year"), F.col("dt").alias("timestamp"),
                            F.lit(0.0).alias("temp_anomaly"))
-    density = census.filter(F.col("year").isNotNull()).select(
-        F.col("region_code").alias("region"), "year", F.col("population").alias("population_density"))
+    density = demographics(census)
     geo = with_constants(areas.select(), GEO_STAMP)
     out = join_small(facts, density, ["region", "year"], "left")
-    out = join_small(out, geo, ["region", "year"], "left")
     flood_rows = flood.select(F.col("region_code").alias("region"), F.col("flood_year").alias("year"), "flood_risk")
     out = join_optional(out, flood_rows, ["region", "year"], {"flood_risk": 0.0})
+    out = join_small(out, geo, ["region", "year"], "left")  # last, as it repeats readings
     out = out.withColumn("density_k", F.col("population_density") / F.lit(1000.0))
     score = weighted_score([(F.col(c), w) for c, w in COMPOSITE_TERMS], nulls_as_zero=True)
     return project_scores(out.withColumn("uvi_score", score))
@@ -71,6 +84,30 @@ def uvi_composite_index(spark: SparkSession, root: str) -> DataFrame:
     return uvi_composite(weather, census, areas, flood)
 
 
+def measured_composite(readings: DataFrame, density: DataFrame, flood: DataFrame) -> DataFrame:
+    """The composite index and its terms for stored readings (``id``, ``dt``, ``name``, ``temp``), one row each.
+
+    Temperature anomalies are measured against each city's monthly means.
+    ``density`` and ``flood`` have at most one row per region and year.
+    """
+    stamp = (F.col("region") == GEO_STAMP["region"]) & (F.col("year") == GEO_STAMP["year"])
+    out = with_anomaly(readings).select("id", "dt", region_code("name", default="UNK").alias("region"), utc_year("dt").alias("year"),
+                                        F.col("anomaly").alias("temp_anomaly"))
+    out = join_small(out, demographics(density), ["region", "year"], "left")
+    out = join_optional(out, flood.select(F.col("region_code").alias("region"), "year", "flood_risk"), ["region", "year"], {"flood_risk": 0.0})
+    out = out.withColumns({"density_k": F.col("population_density") / F.lit(1000.0),
+                           "infra_exposure": F.when(stamp, F.lit(GEO_STAMP["infra_exposure"]))})
+    score = weighted_score([(F.col(c), w) for c, w in COMPOSITE_TERMS], nulls_as_zero=True)
+    return out.select("id", "dt", "region", "temp_anomaly", "population_density", "infra_exposure", "flood_risk", score.alias("uvi_score"))
+
+
+def uvi_composite_measured(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the composite index on measured anomalies and densities as Parquet, and read it back."""
+    readings = materialize(flat_readings(spark, root).select("id", "dt", "name", "temp"), "composite_readings")
+    rows = measured_composite(readings, region_population_density(spark, root), flood_risk_resolved(spark, root))
+    return spark.read.parquet(write_overwrite(rows, path or fresh_dir(spark, "uvi_measured")))
+
+
 WAREHOUSE_SCHEMA = "region string, timestamp timestamp, uvi_score double"
 
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cityscope.functions import epoch_to_timestamp, region_code, utc_date, utc_month, utc_year
-from cityscope.operators.clean import FLAT_WEATHER_COLUMNS
+from cityscope.functions import epoch_to_timestamp, haversine_m, region_code, utc_date, utc_month, utc_year
+from cityscope.operators.clean import FLAT_WEATHER_COLUMNS, latest_per_key
 from cityscope.operators.joins import join_small
 from cityscope.operators.sequence import consecutive_pairs
 from cityscope.plans.inputs import (CLEAN_WEATHER_ROWS_SQL, FLAT_READINGS_SQL, READINGS_SQL, clean_weather_rows, flat_readings,
@@ -21,7 +21,7 @@ from cityscope.sources.weather import WEATHER_FIELDS, is_one_object, parse_weath
 from cityscope.operators.upsert import upsert_parquet
 from cityscope.session import fresh_dir
 from cityscope.sinks.raw import land_raw
-from cityscope.tables import materialize, read_table
+from cityscope.tables import materialize, read_table, spread
 
 # Default limits of the reports.
 HEAT_LIMIT_K = 303.15
@@ -83,11 +83,16 @@ def temperature_anomaly(spark: SparkSession, root: str) -> DataFrame:
     city, so it is broadcast (after a size check) and the readings are not
     shuffled for the join.
     """
-    r = materialize(flat_readings(spark, root).filter(F.col("temp").isNotNull())
-                    .select("id", "dt", "temp", utc_month("dt").alias("month")), "anomaly_readings")
+    r = materialize(flat_readings(spark, root).filter(F.col("temp").isNotNull()).select("id", "dt", "temp"), "anomaly_readings")
+    return with_anomaly(r).select("id", "dt", "temp", "anomaly")
+
+
+def with_anomaly(r: DataFrame) -> DataFrame:
+    """Add ``anomaly``, the difference of ``temp`` from its city's mean in that calendar month, to stored readings."""
+    r = r.withColumn("month", utc_month("dt"))
     clim = r.groupBy("id", "month").agg(F.avg("temp").alias("temp_mean"))
     return (join_small(r, clim, ["id", "month"], "left")
-            .select("id", "dt", "temp", (F.col("temp") - F.col("temp_mean")).alias("anomaly")))
+            .withColumn("anomaly", F.col("temp") - F.col("temp_mean")).drop("month", "temp_mean"))
 
 
 def heat_stress_days(spark: SparkSession, root: str, limit: float = HEAT_LIMIT_K) -> DataFrame:
@@ -198,11 +203,14 @@ def approx_daily_active_cities(spark: SparkSession, root: str, method: str = "pa
 QUARANTINE_REASONS = ("unparsable", "no_observation", "bad_dt", "no_coord", "no_main", "no_name")
 
 
-def weather_file_checks(raw: DataFrame) -> DataFrame:
-    """Each landed file once with ``reason``: the first failed check, NULL when good."""
-    files = raw.select("file_name", "body").dropDuplicates(["file_name"])
-    files = files.withColumn("_is_object", is_one_object("body"))
-    parsed = parse_weather(files, keep=("file_name", "_is_object"))
+def weather_file_checks(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each landed file once with ``reason``: the first failed check, NULL when good.
+
+    Repeats are removed after the parse, so that documents aren't shuffled.
+    ``keep`` names further columns of ``raw`` to carry along.
+    """
+    files = raw.select("file_name", "body", *keep, is_one_object("body").alias("_is_object"))
+    parsed = parse_weather(files, keep=("file_name", *keep, "_is_object"))
     empty = ~F.greatest(*[F.col(c).isNotNull() for c in WEATHER_FIELDS])
     dt = epoch_to_timestamp("dt")
     trimmed = F.regexp_replace(F.col("name"), r"^\s+|\s+$", "")
@@ -212,15 +220,42 @@ def weather_file_checks(raw: DataFrame) -> DataFrame:
               .when(F.col("coord").isNull() | F.col("coord.lat").isNull() | F.col("coord.lon").isNull(), "no_coord")
               .when(F.col("main").isNull() | F.col("main.temp").isNull(), "no_main")
               .when(F.col("name").isNull() | (trimmed == ""), "no_name"))
-    return parsed.withColumns({"reason": reason, "dt": dt}).drop("_is_object")
+    return parsed.withColumns({"reason": reason, "dt": dt}).drop("_is_object").dropDuplicates(["file_name"])
 
 
 def weather_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Landed files that fail validation, with the first reason."""
-    checks = weather_file_checks(read_table(spark, root, "weather_raw"))
+    checks = weather_file_checks(spread(read_table(spark, root, "weather_raw").select("file_name", "body")))
     return checks.filter(F.col("reason").isNotNull()).select("file_name", "reason")
 
 
+def ingestion_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Files, bytes and rejected files of the feed on every UTC day from its first to its last, outages included."""
+    raw = spread(read_table(spark, root, "weather_raw").select(
+        "file_name", "body", utc_date("fetched_at").alias("day"), F.coalesce(F.octet_length("body"), F.lit(0)).alias("size")))
+    files = weather_file_checks(raw, keep=("day", "size")).filter(F.col("day").isNotNull())
+    daily = materialize(files.groupBy("day").agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"),
+                                                 F.count("reason").alias("rejected")), "daily_files")
+    days = daily.agg(F.min("day").alias("a"), F.max("day").alias("b")).filter("a is not null").select(
+        F.explode(F.sequence("a", "b")).alias("day"))
+    return days.join(daily, "day", "left").na.fill(0, ["files", "bytes", "rejected"])
+
+
+# Half a grid cell.
+DRIFT_LIMIT_M = 500.0
+
+
+def coordinate_drift(spark: SparkSession, root: str, limit: float = DRIFT_LIMIT_M) -> DataFrame:
+    """Readings more than ``limit`` metres from their city's usual location, its most frequent coordinates."""
+    r = materialize(flat_readings(spark, root).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+                    .select("id", "dt", "file_name", "lat", "lon"), "located_readings")
+    places = r.groupBy("id", F.col("lat").alias("usual_lat"), F.col("lon").alias("usual_lon")).agg(F.count(F.lit(1)).alias("uses"))
+    usual = latest_per_key(places, ["id"], [F.desc("uses"), F.asc("usual_lat"), F.asc("usual_lon")]).drop("uses")
+    distance = haversine_m(F.col("usual_lat"), F.col("usual_lon"), F.col("lat"), F.col("lon"))
+    return (join_small(r, usual, ["id"]).withColumn("distance_m", distance).filter(F.col("distance_m") > limit)
+            .select("id", "dt", "file_name", "lat", "lon", "usual_lat", "usual_lon", "distance_m"))
+
+
 # Fields whose JSON types are tracked, and a schema that reads each with its own type.
 TRACKED_FIELDS = ("dt", "name", "coord.lat", "main.temp", "main.humidity", "clouds.all", "weather")
 TRACKED_SCHEMA = ("dt variant, name variant, coord struct<lat: variant>, main struct<temp: variant, humidity: variant>, "
@@ -239,15 +274,15 @@ def json_type_of(variant_value) -> F.Column:
 
 
 def field_types(files: DataFrame) -> DataFrame:
-    """``(field, json_type)``: one row per tracked field of every document in ``body`` that is one JSON object."""
-    docs = files.filter(is_one_object("body")).select(F.inline(F.array(F.from_json("body", TRACKED_SCHEMA))))
-    return docs.select(F.explode(F.array(*[
-        F.struct(F.lit(f).alias("field"), json_type_of(F.col(f)).alias("json_type")) for f in TRACKED_FIELDS])).alias("_f")).select("_f.*")
+    """``(field, json_type)``: one row per tracked field of every file whose ``body`` is one JSON object."""
+    docs = files.filter(is_one_object("body")).select("file_name", F.inline(F.array(F.from_json("body", TRACKED_SCHEMA))))
+    kinds = F.array(*[F.struct(F.lit(f).alias("field"), json_type_of(F.col(f)).alias("json_type")) for f in TRACKED_FIELDS])
+    return docs.select("file_name", kinds.alias("kinds")).dropDuplicates(["file_name"]).select(F.inline("kinds"))
 
 
 def weather_field_types(spark: SparkSession, root: str) -> DataFrame:
     """Files per tracked field and the JSON type its value arrives with."""
-    files = read_table(spark, root, "weather_raw").select("file_name", "body").dropDuplicates(["file_name"])
+    files = spread(read_table(spark, root, "weather_raw").select("file_name", "body"))
     return field_types(files).groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("files"))
 
 
@@ -402,3 +437,25 @@ SELECT id, CAST(date_trunc('week', CAST(dt AS DATE)) AS DATE) AS week_start, cou
        coalesce(sum(rain), 0.0) AS rain_mm
 FROM ({FLAT_READINGS_SQL}) GROUP BY ALL
 """
+
+INGESTION_THROUGHPUT_SQL = f"""
+WITH f AS (SELECT DISTINCT file_name, CAST(CAST(fetched_at AS TIMESTAMP) AS DATE) AS day,
+                  coalesce(octet_length(encode(body)), 0) AS size FROM weather_raw),
+d AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS day FROM f)
+SELECT CAST(d.day AS DATE) AS day, count(f.day) AS files, CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes,
+       count(q.reason) AS rejected
+FROM d LEFT JOIN f ON f.day = d.day LEFT JOIN ({WEATHER_QUARANTINE_SQL}) q ON q.file_name IS NOT DISTINCT FROM f.file_name
+  AND f.day IS NOT NULL
+GROUP BY ALL
+"""
+
+COORDINATE_DRIFT_SQL = f"""
+WITH r AS (SELECT id, dt, file_name, lat, lon FROM ({FLAT_READINGS_SQL}) WHERE lat IS NOT NULL AND lon IS NOT NULL),
+places AS (SELECT id, lat, lon, row_number() OVER (PARTITION BY id ORDER BY count(*) DESC, lat, lon) AS place
+           FROM r GROUP BY id, lat, lon),
+d AS (SELECT r.*, p.lat AS usual_lat, p.lon AS usual_lon,
+             2 * 6371008.8 * asin(least(1.0, sqrt(pow(sin(radians(r.lat - p.lat) / 2), 2)
+               + cos(radians(p.lat)) * cos(radians(r.lat)) * pow(sin(radians(r.lon - p.lon) / 2), 2)))) AS distance_m
+      FROM r JOIN places p ON p.id = r.id AND p.place = 1)
+SELECT * FROM d WHERE distance_m > {DRIFT_LIMIT_M}
+"""

@@ -54,6 +54,8 @@ CASES = [
     ("incomplete_relations", osm.incomplete_relations, osm.INCOMPLETE_RELATIONS_SQL),
     ("weather_field_types", weather.weather_field_types, weather.WEATHER_FIELD_TYPES_SQL),
     ("weather_quarantine", weather.weather_quarantine, weather.WEATHER_QUARANTINE_SQL),
+    ("ingestion_throughput", weather.ingestion_throughput, weather.INGESTION_THROUGHPUT_SQL),
+    ("coordinate_drift", weather.coordinate_drift, weather.COORDINATE_DRIFT_SQL),
     ("stage_row_counts", yearly.stage_row_counts, yearly.STAGE_ROW_COUNTS_SQL),
     ("register_yearly_table", yearly.register_yearly_table, yearly.REGISTER_YEARLY_TABLE_SQL),
     ("ingest_osm_nodes", osm.ingest_osm_nodes, osm.INGEST_OSM_NODES_SQL),

@@ -82,7 +82,7 @@ def test_quarantine_reasons(spark, tmp_path):
 def test_field_types(spark):
     bodies = ['{"dt":"12","name":null,"coord":{"lat":1},"main":{"temp":2.5,"humidity":3},"clouds":[],"weather":{}}',
               '{"dt":1} and more', '{"dt":1']
-    got = dict(W.field_types(spark.createDataFrame([(b,) for b in bodies], "body string")).collect())
+    got = dict(W.field_types(spark.createDataFrame(list(enumerate(bodies)), "file_name int, body string")).collect())
     assert got == {"dt": "string", "name": "null", "coord.lat": "integer", "main.temp": "decimal",
                    "main.humidity": "integer", "clouds.all": "absent", "weather": "object"}
 
