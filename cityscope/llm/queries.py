@@ -25,6 +25,8 @@ URL_RULES = (
 # Half of the tokens in English, and large sources held back a little.
 LANGUAGE_SHARES = {"lang": {"en": 0.5}}
 SOURCE_EVENNESS = {"source": 0.3}
+# The share of all tokens that the mix keeps, however the tokens are spread over sources.
+KEPT_SHARE = 0.75
 
 
 def scan_secrets(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,7 +43,7 @@ def filter_urls(spark: SparkSession, tables: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's chance to be sampled for the target mix, and whether it is."""
-    mixed = mix_documents(read_table(spark, tables, "documents"), LANGUAGE_SHARES, SOURCE_EVENNESS)
+    mixed = mix_documents(read_table(spark, tables, "documents"), LANGUAGE_SHARES, SOURCE_EVENNESS, keep=KEPT_SHARE)
     return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
 
 

@@ -15,7 +15,7 @@ from cityscope.llm.mixing import mix_documents
 from cityscope.llm.near_copies import near_copy_groups
 from cityscope.llm.packing import pack_documents
 from cityscope.llm.quality import fit_classifier
-from cityscope.llm.queries import LANGUAGE_SHARES, SOURCE_EVENNESS
+from cityscope.llm.queries import KEPT_SHARE, LANGUAGE_SHARES, SOURCE_EVENNESS
 from cityscope.llm.secret_scan import redact_secrets
 from cityscope.tables import materialize, read_table
 
@@ -39,7 +39,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def sample_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents to the target shares of sources, languages and topics."""
-    return mix_documents(docs, LANGUAGE_SHARES, SOURCE_EVENNESS).filter("sampled").select(docs.columns)
+    return mix_documents(docs, LANGUAGE_SHARES, SOURCE_EVENNESS, keep=KEPT_SHARE).filter("sampled").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

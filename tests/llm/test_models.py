@@ -45,6 +45,23 @@ def test_mix_meets_targets(spark):
     assert mix_documents(docs.limit(0)).count() == 0
 
 
+def test_a_tiny_source_does_not_decide_how_much_is_kept(spark):
+    draw = random.Random(7)
+    rows = [(k, "word " * draw.randint(50, 150), draw.choice("aaabbc"), draw.choice(["en", "en", "de"])) for k in range(2000)]
+    rows += [(None, f"word {k}", "b", "de") for k in range(1000)]
+    share = {}
+    for name, more in (("without", []), ("with", [(9999, "only five words in here", "tiny", "en")])):
+        docs = spark.createDataFrame(rows + more, "doc_id long, text string, source string, lang string")
+        mixed = mix_documents(docs, {"lang": {"en": 0.5}}, {"source": 0.3}, keep=0.6).toPandas()
+        kept = mixed.n_tokens * mixed.probability
+        share[name] = kept.sum() / mixed.n_tokens.sum()
+        assert kept[mixed.lang == "en"].sum() / kept.sum() == pytest.approx(0.5, abs=0.01) and mixed.probability.max() <= 1
+        unnamed = mixed[mixed.doc_id.isna()]
+        assert unnamed.sampled.mean() == pytest.approx(unnamed.probability.mean(), abs=0.06)
+    assert share["with"] == pytest.approx(0.6, abs=0.005) and share["without"] == pytest.approx(0.6, abs=0.005)
+    assert mixed[mixed.source == "tiny"].probability.item() == pytest.approx(1, abs=0.01)
+
+
 def test_lattice_adds_up_all_segmentations():
     pieces = [(b"a", False), (b"b", False), (b"ab", False), (b"b", True), (b"ab", True), (b"a", True)]
     scores = np.log([0.1, 0.2, 0.15, 0.25, 0.2, 0.1])
