@@ -105,6 +105,18 @@ def test_quality_keeps_good_texts(spark):
     assert classify_documents(docs.limit(0), labels).count() == 0
 
 
+def test_clean_texts_of_a_language_without_labels_stay(spark):
+    draw = random.Random(8)
+    text = lambda words: " ".join(draw.choice(words.split()) for _ in range(60))
+    rows = [(k, text("the cat sat on a mat and slept"), "en") for k in range(200)]
+    rows += [(k, text("el gato duerme en la casa y come"), "es" if k % 2 else None) for k in range(200, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    # One labelled text in Spanish says as little about the language as none.
+    for labelled in (range(150), [*range(150), 201]):
+        labels = spark.createDataFrame([(k, 1, 0) for k in labelled], "doc_id long, quality int, toxic int")
+        assert all(r.good for r in classify_documents(docs, labels).collect())
+
+
 def test_equal_words_have_equal_hashes():
     texts = ["The cat", "cat\tTHE \x0b x" + " y" * 100_000, "", None, "É é"]
     names = {}
