@@ -27,9 +27,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies, the one with the least id."""
-    copies = materialize(near_copy_groups(docs).filter("doc_id <> component_id").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of exact and near copies, the one with the least id.
+
+    Ids may be missing, repeated or stand for several texts, so a row's key is a hash of its
+    id and text. Only repeated rows share one, and of these one stays.
+    """
+    rows = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = (near_copy_groups(rows.select(F.col("_key").alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("_key"))
+              .agg(F.min("component_id").alias("component_id"), F.count("*").alias("times")))
+    members = materialize(groups.join(rows.select("_key", "doc_id").distinct(), "_key"), "copies")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    first = members.groupBy("component_id").agg(F.min(place).alias("place")).select("place._key")
+    copies = members.join(first, "_key", "left_anti").select("_key")
+    repeated = members.filter("times > 1").join(first, "_key", "left_semi").select("_key")
+    single = rows.join(copies.unionByName(repeated), "_key", "left_anti")
+    return single.unionByName(rows.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])).select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
