@@ -13,10 +13,6 @@ from cityscope.streaming.weather import MAX_FILE_AGE
 METRIC_SCHEMA = "metric string, resource string, ts timestamp, value double, received_at timestamp"
 DEFAULT_FILES_PER_BATCH = 100
 
-# How long after its arrival an exact repeat of a delivery may still arrive.
-# A row that arrives later than this behind the newest one is dropped, so it allows for slow uploaders.
-REPEAT_HORIZON = "7 days"
-
 # Datapoints whose time is this far behind the newest seen time are dropped.
 LATENESS_LIMIT_SECONDS = 600
 
@@ -29,24 +25,50 @@ def metric_stream(spark: SparkSession, src: str, schema: StructType | str = METR
 
 
 def ingest_metrics_incremental(spark: SparkSession, src: str, dst: str, checkpoint: str,
-                               files_per_batch: int = DEFAULT_FILES_PER_BATCH,
-                               repeat_horizon: str = REPEAT_HORIZON, wait: bool = True):
-    """Append arriving datapoints to the metrics table, each distinct row once.
+                               files_per_batch: int = DEFAULT_FILES_PER_BATCH, wait: bool = True):
+    """Append arriving datapoints to the metrics table, each distinct row once, however late it arrives.
 
-    Exact repeats share ``received_at``, so the dedupe state is keyed by all
-    five columns with a watermark on ``received_at``: state older than the
-    horizon is dropped and the state store stays bounded.
+    Exact repeats share ``received_at``, so a batch is held only against the
+    days of the table on which its own rows were received. The table is kept
+    in ``day=.../batch=...`` folders, and a batch that runs again after a stop
+    replaces its own; :func:`ingested_metrics` reads it.
     """
     rows = metric_stream(spark, src, files_per_batch=files_per_batch)
-    deduped = (rows.withWatermark("received_at", repeat_horizon)
-               .dropDuplicates(["metric", "resource", "ts", "value", "received_at"]))
-    query = (deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-             .option("path", dst).outputMode("append").trigger(availableNow=True).start())
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Another checkpoint counts its batches from 0 again, so the stream's own id is part of the name.
+        stream = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").select(F.get_json_object("value", "$.id")).first()[0]
+        name = f"{stream}_{batch_id}"
+        new = batch.dropDuplicates().withColumn("day", utc_date("received_at")).persist()
+        try:
+            days = [r.day for r in new.select("day").distinct().collect()]
+            touched = F.col("day").isin([d for d in days if d is not None]) | (F.col("day").isNull() & F.lit(None in days))
+            try:
+                before = spark.read.schema(f"{METRIC_SCHEMA}, day date, batch string").parquet(dst)
+                before = before.filter(touched & (F.col("batch") != name)).select(*[F.col(c).alias(f"_{c}") for c in batch.columns])
+                same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in batch.columns]
+                kept = new.join(before, same, "left_anti")
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err):
+                    raise
+                kept = new
+            (kept.withColumn("batch", F.lit(name)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("day", "batch").parquet(dst))
+        finally:
+            new.unpersist()
+
+    query = (rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     if wait:
         query.awaitTermination()
     return query
 
 
+def ingested_metrics(spark: SparkSession, dst: str) -> DataFrame:
+    """The metrics table that :func:`ingest_metrics_incremental` keeps in ``dst``."""
+    return spark.read.schema(f"{METRIC_SCHEMA}, day date, batch string").parquet(dst).drop("day", "batch")
+
+
 def drop_late(batch: DataFrame, watermark_before: F.Column, limit_seconds: int) -> DataFrame:
     """Drop rows whose ``ts`` is more than ``limit_seconds`` behind the newest earlier ``ts``.
 
