@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityscope.llm.language_id import identify_languages
 from cityscope.llm.mixing import mix_documents
 from cityscope.llm.near_copies import near_copy_groups
 from cityscope.llm.packing import pack_documents
 from cityscope.llm.quality import classify_documents
 from cityscope.llm.secret_scan import secret_report
 from cityscope.llm.subword_lm import score_documents
+from cityscope.llm.term_audit import audit_sources
 from cityscope.llm.url_rules import judge_urls
 from cityscope.llm.vector_copies import near_copy_vectors
+from cityscope.llm.whitening import whiten_vectors
 from cityscope.tables import read_table
 
 # (host, path, action): what to crawl and what to leave out.
@@ -72,3 +75,19 @@ def pack_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def group_near_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near-duplicate vectors that each embedding belongs to."""
     return near_copy_vectors(read_table(spark, tables, "embeddings"))
+
+
+def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each embedding's coordinates on the four strongest uncorrelated components."""
+    return whiten_vectors(read_table(spark, tables, "embeddings"))
+
+
+def compare_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How the sources of each language differ from each other, and by which terms."""
+    return audit_sources(read_table(spark, tables, "documents"))
+
+
+def predict_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document's text; a fifth of them, by a checksum of the id, is held out of training."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    return identify_languages(read_table(spark, tables, "documents"), held_out)
