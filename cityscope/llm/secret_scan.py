@@ -20,12 +20,16 @@ from cityscope.llm.automaton import Automaton, compile_automaton
 
 @dataclass(frozen=True)
 class SecretRule:
-    """``pattern`` finds secrets of one ``kind``; matches whose ``group`` is shorter than ``least`` don't count."""
+    """``pattern`` finds secrets of one ``kind``; matches whose ``group`` is shorter than ``least`` don't count.
+
+    ``rest`` follows the pattern where a secret goes on; it has no part in finding where secrets begin.
+    """
 
     kind: str
     pattern: str
     least: int
     group: int = 0
+    rest: str = ""
 
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -34,7 +38,10 @@ RULES = (
                8, group=2),
     SecretRule("access", r"AKIA[A-Z0-9]+", 16),
     SecretRule("hex", r"[0-9a-f]{32,}", 32),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0),
+    # Up to its last line or, if that is missing, as far as lines or words look like encoded data.
+    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, rest=(
+        r"(?:(?:(?!-----)[\s\S])*-----END [A-Z ]*PRIVATE KEY-----"
+        r"|(?:(?:\s|\\[nr])*[A-Za-z0-9+/=]{20,})*(?:(?:\r?\n|\\n)[A-Za-z0-9+/=]+(?=\s*(?:\n|$)))?)")),
     SecretRule("repository", r"gh[opsru]_[A-Za-z0-9]+", 40),
     SecretRule("chat", r"xox[abprs]-[A-Za-z0-9-]+", 15),
     SecretRule("cloud", r"AIza[A-Za-z0-9_-]+", 39),
@@ -44,7 +51,7 @@ RULES = (
 
 @functools.cache
 def _compiled(rules: tuple[SecretRule, ...]) -> tuple[Automaton, list[re.Pattern]]:
-    return compile_automaton([r.pattern for r in rules]), [re.compile(r.pattern.encode()) for r in rules]
+    return compile_automaton([r.pattern for r in rules]), [re.compile((r.pattern + r.rest).encode()) for r in rules]
 
 
 def find_secrets(text: str | None, rules: tuple[SecretRule, ...] = RULES) -> list[tuple[str, int, int]]:

@@ -47,6 +47,17 @@ def test_secret_report_and_redaction_of_odd_rows(spark):
     assert secret_report(docs.limit(0)).count() == 0
 
 
+def test_redaction_leaves_no_part_of_a_private_key(spark):
+    # Made-up keys.
+    body = "\n".join(["Ab3/" * 16] * 3 + ["Zz9+Q=="])
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    texts = [f"a {begin}\n{body}\n{end} b", f"a {begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n{body}\n{end} b", f"a {begin}\n{body}\n b",
+             f'a {begin}\\n{"Ab3/" * 16}\\nZz9{end} b', f"a {begin}{end} b", f"a {begin} b", f"a {begin}\n{body}\n\n{begin}\n{body}\n{end} b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [" ".join(r.text.split()) for r in redact_secrets(docs).orderBy("doc_id").collect()]
+    assert found == ["a [private_key] b"] * 6 + ["a [private_key] [private_key] b"]
+
+
 def test_urls_match_plain_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow"), ("a.example.net", "/", "allow"),
              ("b.a.example.net", "/x", "block"), (None, "/", "block"), ("", "/", "block")]
