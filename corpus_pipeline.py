@@ -22,8 +22,8 @@ from cityscope.tables import materialize, read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose perplexity under a model of trusted text is too high for their language."""
-    classifier, _ = fit_classifier(docs, read_table(spark, sf_dir, "labels"))
-    return classifier.judge(docs).filter("quality_check.good").select(docs.columns)
+    classifier, scored = fit_classifier(docs, read_table(spark, sf_dir, "labels"), carry=docs.columns)
+    return classifier.apply_limits(scored).filter("quality_check.good").select(docs.columns)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
