@@ -10,6 +10,7 @@ covers what training never saw.
 from __future__ import annotations
 
 import json
+import math
 import os
 from collections.abc import Iterator
 
@@ -25,8 +26,8 @@ from cityscope.tables import materialize
 # Frequent words are looked up in every task; this many are at most sent there (about 5 MB).
 FREQUENT_WORDS = 200_000
 DISCOUNT = 0.75
-# Longer words are scored in parts of this many bytes, longer pieces are left out.
-PART, LONGEST_PIECE = 48, 16
+# Words of up to so many bytes are scored together with others of their length, longer ones by themselves, so many bytes at a time.
+SHORT, STRETCH = 48, 4096
 _BASE = np.uint64(0x5851F42D4C957F2D)
 _LAST = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,7 +45,7 @@ def read_pieces(path: str) -> list[tuple[bytes, bool]]:
         ranks = json.load(file)["model"]["vocab"]
     found = [(bytes(map(byte.get, name.removesuffix("</w>"))), name.endswith("</w>"))
              for name in sorted(ranks, key=ranks.get) if all(x in byte for x in name.removesuffix("</w>"))]
-    return [(piece, last) for piece, last in found if 0 < len(piece) <= LONGEST_PIECE]
+    return [(piece, last) for piece, last in found if piece]
 
 
 class Lattice:
@@ -57,7 +58,8 @@ class Lattice:
         # Most spans are no piece; one look at their keys' first bits rules them out.
         self.likely = np.zeros(1 << 20, dtype=bool)
         self.likely[self.keys >> np.uint64(44)] = True
-        self.powers = np.cumprod(np.r_[np.uint64(1), np.full(PART, _BASE)], dtype=np.uint64)
+        self.powers = np.cumprod(np.r_[np.uint64(1), np.full(SHORT, _BASE)], dtype=np.uint64)
+        self.longest = max(len(piece) for piece, _ in pieces)
 
     @staticmethod
     def _key(piece: bytes, last: bool) -> int:
@@ -66,7 +68,7 @@ class Lattice:
             value = (value * int(_BASE) + byte + 1) % 2**64
         return int(mix(np.array([(value + last * int(_LAST)) % 2**64], dtype=np.uint64))[0])
 
-    def _edges(self, codes: np.ndarray, last: bool) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
+    def _edges(self, codes: np.ndarray) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
         """For each span of the words: the words that have a piece there, and the piece's place."""
         length = codes.shape[1]
         sums = np.zeros((length + 1, len(codes)), dtype=np.uint64)
@@ -74,9 +76,9 @@ class Lattice:
             sums[k + 1] = sums[k] * _BASE + codes[:, k] + np.uint64(1)
         edges = {}
         for end in range(1, length + 1):
-            for start in range(max(0, end - LONGEST_PIECE), end):
+            for start in range(max(0, end - self.longest), end):
                 key = mix(sums[end] - sums[start] * self.powers[end - start]
-                          + (_LAST if last and end == length else np.uint64(0)))
+                          + (_LAST if end == length else np.uint64(0)))
                 rows = np.flatnonzero(self.likely[key >> np.uint64(44)])
                 place = np.minimum(np.searchsorted(self.keys, key[rows]), len(self.keys) - 1)
                 right = self.keys[place] == key[rows]
@@ -84,10 +86,10 @@ class Lattice:
                     edges[start, end] = rows[right], place[right]
         return edges
 
-    def forward(self, codes: np.ndarray, last: bool, counts: np.ndarray | None = None,
+    def forward(self, codes: np.ndarray, counts: np.ndarray | None = None,
                 weights: np.ndarray | None = None) -> np.ndarray:
         """Natural log probability of each word; adds the pieces' expected uses times ``weights`` to ``counts``."""
-        length, edges = codes.shape[1], self._edges(codes, last)
+        length, edges = codes.shape[1], self._edges(codes)
         ahead = np.full((length + 1, len(codes)), -np.inf)
         ahead[0] = 0
         for (start, end), (rows, place) in edges.items():
@@ -102,19 +104,55 @@ class Lattice:
                 counts += np.bincount(place, share, minlength=len(counts))
         return ahead[length]
 
+    def _spans(self, codes: np.ndarray, first: int) -> Iterator[tuple[int, int, int]]:
+        """``(start, end, piece's place)`` of all pieces in a word that end within a stretch after ``first``, by end."""
+        begin, size = max(0, first - self.longest + 1), min(first + STRETCH, len(codes))
+        part = codes[begin:size]
+        key, found = np.zeros(len(part) + 1, dtype=np.uint64), []
+        for length in range(1, min(self.longest, len(part)) + 1):
+            key = key[:-1] * _BASE + part[length - 1:] + np.uint64(1)
+            whole = key.copy()
+            if size == len(codes):
+                whole[-1:] += _LAST
+            whole = mix(whole)
+            starts = np.flatnonzero(self.likely[whole >> np.uint64(44)])
+            place = np.minimum(np.searchsorted(self.keys, whole[starts]), len(self.keys) - 1)
+            right = (self.keys[place] == whole[starts]) & (starts + begin + length > first)
+            found.append(np.stack([starts + begin, starts + begin + length, place])[:, right])
+        spans = np.concatenate(found, axis=1)
+        return zip(*spans[:, np.argsort(spans[1], kind="stable")].tolist())
+
+    def long_word(self, word: bytes, counts: np.ndarray | None = None) -> float:
+        """As :meth:`forward`, for one word of any length."""
+        codes = np.frombuffer(word, dtype=np.uint8).astype(np.uint64)
+        add = lambda a, b: max(a, b) + math.log1p(math.exp(-abs(a - b))) if min(a, b) > -math.inf else max(a, b)
+        ahead = [0.0] + [-math.inf] * len(codes)
+        for first in range(0, len(codes), STRETCH):
+            for start, end, place in self._spans(codes, first):
+                ahead[end] = add(ahead[end], ahead[start] + float(self.scores[place]))
+        if counts is not None and ahead[-1] > -math.inf:
+            behind = [-math.inf] * len(codes) + [0.0]
+            for first in reversed(range(0, len(codes), STRETCH)):
+                for start, end, place in reversed(list(self._spans(codes, first))):
+                    through = float(self.scores[place]) + behind[end]
+                    behind[start] = add(behind[start], through)
+                    counts[place] += math.exp(ahead[start] + through - ahead[-1])
+        return ahead[-1]
+
     def words(self, words: list[bytes], counts: np.ndarray | None = None) -> np.ndarray:
-        """Natural log probability of each word, long words in parts."""
-        parts: dict[tuple[int, bool], list[tuple[int, bytes]]] = {}
-        for k, word in enumerate(words):
-            for at in range(0, len(word), PART):
-                part = word[at:at + PART]
-                parts.setdefault((len(part), at + PART >= len(word)), []).append((k, part))
+        """Natural log probability of each word."""
+        lengths: dict[int, list[int]] = {}
         total = np.zeros(len(words))
-        for (length, last), found in parts.items():
+        for k, word in enumerate(words):
+            if len(word) <= SHORT:
+                lengths.setdefault(len(word), []).append(k)
+            else:
+                total[k] = self.long_word(word, counts)
+        for length, found in lengths.items():
             for at in range(0, len(found), 20_000):
-                rows, data = zip(*found[at:at + 20_000])
-                codes = np.frombuffer(b"".join(data), dtype=np.uint8).reshape(-1, length).astype(np.uint64)
-                np.add.at(total, list(rows), self.forward(codes, last, counts, np.ones(len(codes))))
+                rows = found[at:at + 20_000]
+                codes = np.frombuffer(b"".join(words[k] for k in rows), dtype=np.uint8).reshape(-1, length).astype(np.uint64)
+                total[rows] = self.forward(codes, counts, np.ones(len(codes)))
         return total
 
 
@@ -163,7 +201,7 @@ def score_documents(documents: DataFrame, held_out: Column, vocabulary: str | No
     ``doc_id``: ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (word frequencies with 0.1 added to each
     count) and ``score`` (the lattice model). Null and empty texts are just an
-    end. Rows with equal ``doc_id`` are scored together as one document.
+    end. Every row is scored by itself, also where ``doc_id`` is null or repeated.
 
     Words are counted over all texts. The most frequent ones, at most
     ``frequent``, are scored where the texts are read; only uses of the others are
@@ -208,7 +246,7 @@ def score_documents(documents: DataFrame, held_out: Column, vocabulary: str | No
         hashes, values = shared.value
         for batch in batches:
             for part in slices(batch):
-                ids, held = part.column(0), part.column(2)
+                ids, held, number = part.column(0), part.column(2), part.column(3)
                 own, words, place, lengths = word_index(part.column(1).to_pylist())
                 at = np.minimum(np.searchsorted(hashes, own), max(len(hashes) - 1, 0))
                 found = hashes[at] == own if len(hashes) else np.zeros(len(own), dtype=bool)
@@ -218,19 +256,19 @@ def score_documents(documents: DataFrame, held_out: Column, vocabulary: str | No
                 rare, times = np.unique(row[~here] * len(own) + place[~here], return_counts=True)
                 owner, word = np.divmod(rare, max(len(own), 1))
                 # No word holds a space, so a text's own row meets no word and crowds no task.
-                keys = [b" %d" % (k or 0) for k in ids.to_pylist()] + [words[k] for k in word.tolist()]
+                keys = [b" %d" % k for k in number.to_pylist()] + [words[k] for k in word.tolist()]
                 blank = np.zeros(len(rare))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays([ids, ids.take(pa.array(owner))]), pa.concat_arrays([held, held.take(pa.array(owner))]),
-                     pa.array(keys, pa.binary()), pa.array(np.r_[lengths, np.zeros(len(rare), dtype=int)]),
+                    [pa.concat_arrays([number, number.take(pa.array(owner))]), pa.concat_arrays([ids, pa.nulls(len(rare), ids.type)]),
+                     pa.concat_arrays([held, pa.nulls(len(rare), held.type)]), pa.array(keys, pa.binary()), pa.array(np.r_[lengths, np.zeros(len(rare), dtype=int)]),
                      pa.array(np.r_[np.zeros(len(lengths), dtype=int), times]), *[pa.array(np.r_[x, blank]) for x in sums]],
-                    ["doc_id", "held_out", "word", "n_words", "times", "own_known", "own_base", "own_score"])
+                    ["row", "doc_id", "held_out", "word", "n_words", "times", "own_known", "own_base", "own_score"])
 
-    rows = texts.select("doc_id", "text", "held_out").mapInArrow(
-        summed, "doc_id long, held_out boolean, word binary, n_words long, times long, own_known double, own_base double, own_score double")
+    rows = texts.select("doc_id", "text", "held_out", F.monotonically_increasing_id().alias("row")).mapInArrow(
+        summed, "row long, doc_id long, held_out boolean, word binary, n_words long, times long, own_known double, own_base double, own_score double")
     joined = rows.join(scored.select("word", "known", "base", "score"), "word", "left")
     total = lambda name: F.sum(F.col(f"own_{name}") + F.col("times") * F.coalesce(name, F.lit(0)))
-    return (joined.groupBy("doc_id").agg(F.first("held_out").alias("held_out"), F.sum("n_words").alias("n_words"),
+    return (joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_words").alias("n_words"),
                                          total("known").alias("known"), total("base").alias("base"), total("score").alias("score"))
             .select("doc_id", "held_out", (F.col("n_words") + 1).alias("n_tokens"),
                     (F.round("known").cast("long") + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),

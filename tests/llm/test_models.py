@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cityscope.llm import near_copies
+from cityscope.llm import near_copies, subword_lm
 from cityscope.llm.fingerprints import changes, fingerprint, likeness, paragraphs
 from cityscope.llm.mixing import mix_documents
 from cityscope.llm.near_copies import near_copy_groups
@@ -71,19 +71,42 @@ def test_lattice_adds_up_all_segmentations():
         whole = score.get((word, True), 0)
         return whole + sum(score.get((word[:k], False), 0) * plain(word[k:]) for k in range(1, len(word)))
 
+    lattice = Lattice(pieces, scores)
     for word in (b"a", b"ab", b"aab", b"abab", b"bbabaab"):
-        assert Lattice(pieces, scores).words([word])[0] == pytest.approx(math.log(plain(word)))
+        assert lattice.words([word])[0] == pytest.approx(math.log(plain(word))) == lattice.long_word(word)
+        short, long = np.zeros(len(pieces)), np.zeros(len(pieces))
+        lattice.words([word], short)
+        lattice.long_word(word, long)
+        assert np.allclose(short, long) and short.sum() > 0
+
+
+def test_long_words_are_scored_as_a_whole(monkeypatch):
+    monkeypatch.setattr(subword_lm, "STRETCH", 64)
+    draw = random.Random(9)
+    cut = lambda most: bytes(draw.choice(b"abc/") for _ in range(draw.randint(1, most)))
+    pieces = sorted({(cut(30), draw.random() < 0.5) for _ in range(3000)} | {(bytes([c]), last) for c in b"abc/" for last in (True, False)})
+    scores = np.log(np.random.default_rng(9).dirichlet(np.ones(len(pieces))))
+    score = dict(zip(pieces, np.exp(scores)))
+    word = b"".join(cut(30) for _ in range(40))[:200]
+    ways = [1.0]
+    for end in range(1, len(word) + 1):
+        ways.append(sum(ways[start] * score.get((word[start:end], end == len(word)), 0) for start in range(end)))
+    assert Lattice(pieces, scores).words([word])[0] == pytest.approx(math.log(ways[-1]))
 
 
 def test_scores_match_plain_counts(spark):
     draw = random.Random(3)
     texts = {k: " ".join(draw.choice(["The", "the", "new", "É", "x" * 100, f"w{draw.randint(0, 30)}"]) for _ in range(draw.randint(1, 60))) for k in range(40)} | {40: None, 41: " \t"}
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").withColumn("word", F.lit(1))
+    again = [(5, texts[5]), (None, "the new"), (None, "the")]  # a repeated row and rows without an id
+    docs = spark.createDataFrame([*texts.items(), *again], "doc_id long, text string").withColumn("word", F.lit(1))
     counts = collections.Counter(w for k, text in texts.items() if k % 5 for w in words(text))
     ends = sum(k % 5 > 0 for k in texts)
     total, types = counts.total() + ends, len(counts) + 1
     share = lambda count: math.log10((count + 0.1) / (total + 0.1 * (types + 1)))
-    for row in score_documents(docs, F.col("doc_id") % 5 == 0, frequent=5).collect():
+    found = score_documents(docs, F.coalesce(F.col("doc_id") % 5 == 0, F.lit(True)), frequent=5).collect()
+    assert collections.Counter(r.doc_id for r in found) == collections.Counter([*texts, 5, None, None])
+    assert sorted(r.n_tokens for r in found if r.doc_id is None) == [2, 3]
+    for row in (r for r in found if r.doc_id is not None):
         own = words(texts[row.doc_id])
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own) + 1, sum(counts[w] > 0 for w in own) + 1, total)
         assert row.base_score == pytest.approx(sum(share(counts[w]) for w in own) + share(ends)) and row.score < 0
