@@ -6,7 +6,6 @@ partitioned and shuffled by Spark.
 
 from __future__ import annotations
 
-import math
 import struct
 
 import numpy as np
@@ -14,11 +13,6 @@ import numpy as np
 WKB_POLYGON = 3
 WKB_MULTIPOLYGON = 6
 
-# Web-mercator sphere radius (metres) and half circumference, for EPSG:3857.
-MERCATOR_RADIUS = 6378137.0
-MERCATOR_HALF = 20037508.342789244
-
-
 class WkbError(ValueError):
     pass
 
@@ -96,19 +90,3 @@ def encode_polygonal(gtype: int, polygons: list[list[np.ndarray]]) -> bytes:
     if gtype == WKB_POLYGON:
         return _encode_polygon(polygons[0])
     return struct.pack("<BII", 1, WKB_MULTIPOLYGON, len(polygons)) + b"".join(_encode_polygon(p) for p in polygons)
-
-
-def mercator_to_lonlat(xy: np.ndarray) -> np.ndarray:
-    """EPSG:3857 metres to EPSG:4326 (lon, lat) degrees."""
-    lon = xy[:, 0] * 180.0 / MERCATOR_HALF
-    lat = (2.0 * np.arctan(np.exp(xy[:, 1] / MERCATOR_RADIUS)) - math.pi / 2.0) * 180.0 / math.pi
-    return np.column_stack([lon, lat])
-
-
-def to_lonlat(xy: np.ndarray, srid: int | None) -> np.ndarray | None:
-    """Coordinates in the given CRS to (lon, lat) degrees; None for an unsupported CRS."""
-    if srid == 4326:
-        return xy
-    if srid == 3857:
-        return mercator_to_lonlat(xy)
-    return None

@@ -10,25 +10,31 @@ from pyspark.sql import functions as F
 from cityscope.functions import snap_to_grid
 from cityscope.tables import materialize
 
-# Largest row count of a dimension side that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest size of a dimension that is broadcast to every task, in bytes as compressed Parquet; several times that in memory.
+BROADCAST_BYTES = 32 << 20
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """Size of the files that a table was read from; their contents aren't read."""
+    files = table.inputFiles()
+    return table.sparkSession.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0] if files else 0
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+               max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Join a large fact table to a dimension, broadcasting it when it is small.
 
     The dimension is small by design (region codes, years, reference
     polygons, per-city aggregates) but its size is checked, not assumed: it
-    is written once to the shared work folder (lineage cut) and counted
-    from the Parquet footers. Broadcasting avoids shuffling the facts on keys like
+    is written once to the shared work folder (lineage cut), whose files
+    tell its size. Broadcasting avoids shuffling the facts on keys like
     ``region_code`` that have a handful of values and one very hot one. Past
-    ``max_rows`` a shuffle join is used and adaptive execution splits skewed
+    ``max_bytes`` a shuffle join is used and adaptive execution splits skewed
     partitions.
     """
     if how in ("inner", "left", "left_semi", "left_anti", "semi", "anti"):
         small = materialize(small, "dimension")
-        if small.count() <= max_rows:
+        if stored_bytes(small) <= max_bytes:
             small = F.broadcast(small)
     return big.join(small, on, how)
 

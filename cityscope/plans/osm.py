@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityscope.operators import graph, osm
+from cityscope.operators import geo, graph, osm
+from cityscope.operators.nearest import nearest_sites
 from cityscope.operators.upsert import upsert_parquet
 from cityscope.operators.joins import grid_cells, grid_pair_counts, join_small
 from cityscope.plans.inputs import CLEAN_WEATHER_ROWS_SQL, clean_weather_rows
 from cityscope.session import fresh_dir
+from cityscope.sinks.geoparquet import write_geoparquet
 from cityscope.sinks.tables import compact, write_append, write_overwrite
-from cityscope.tables import read_table
+from cityscope.tables import materialize, read_table
 
 NODE_COLUMNS = ["id", "version", "lat", "lon", "ts", "tags"]
 
@@ -160,6 +162,49 @@ def road_network_components(spark: SparkSession, root: str) -> DataFrame:
         F.col("vertex").alias("node_id"), "component", "size")
 
 
+def point_features(nodes: DataFrame) -> DataFrame:
+    """Tagged current nodes as WKB points: ``(osm_id, name, tags, geometry)``."""
+    tagged = osm.current_nodes(nodes).filter(F.size("tags") > 0)
+    return tagged.select(F.col("id").alias("osm_id"), F.col("tags").getItem("name").alias("name"), "tags", geo.point_geometry("lon", "lat").alias("geometry"))
+
+
+def line_features(ways: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Tagged current ways whose refs all resolve as WKB lines: ``(osm_id, name, tags, geometry)``.
+
+    Closed ways are areas and left out, unless they are roads.
+    """
+    tagged = osm.latest_versions(ways).filter((F.size("tags") > 0) & (F.size("refs") >= 2))
+    lines = osm.way_coordinates(tagged, nodes).join(tagged.select("id", "tags"), "id")
+    kept = lines.filter(~F.col("closed") | F.map_contains_key("tags", F.lit("highway")))
+    return kept.select(F.col("id").alias("osm_id"), F.col("tags").getItem("name").alias("name"), "tags", geo.line_geometry("lons", "lats").alias("geometry"))
+
+
+def osm_points_lines_geoparquet(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the extract's tagged points and lines as GeoParquet layers ``points`` and ``lines`` under ``path``, and read both back."""
+    path = path or fresh_dir(spark, "osm_layers")
+    write_geoparquet(point_features(_nodes(spark, root)), f"{path}/points", geometry_types=("Point",))
+    write_geoparquet(line_features(_ways(spark, root), _nodes(spark, root)), f"{path}/lines", geometry_types=("LineString",))
+    layer = lambda name: spark.read.parquet(f"{path}/{name}").select(F.lit(name).alias("layer"), "*")
+    return layer("points").unionByName(layer("lines"))
+
+
+EMERGENCY_AMENITIES = ("hospital", "fire_station")
+
+
+def building_emergency_access(spark: SparkSession, root: str, amenities: Sequence[str] = EMERGENCY_AMENITIES) -> DataFrame:
+    """Distance from every building to its nearest hospital or fire station; NULL if the extract has none.
+
+    A building is a current way with the tag ``building`` whose refs all resolve, and is as near as its nearest node.
+    """
+    nodes = _nodes(spark, root)
+    tagged = osm.latest_versions(_ways(spark, root)).filter(F.map_contains_key("tags", F.lit("building")))
+    outlines = materialize(osm.way_coordinates(tagged, nodes).select(F.col("id").alias("way_id"), "lons", "lats"), "buildings")
+    corners = outlines.select("way_id", F.explode(F.array_distinct(F.arrays_zip("lons", "lats"))).alias("at")).select(
+        "way_id", F.col("at.lons").alias("lon"), F.col("at.lats").alias("lat"))
+    sites = osm.current_nodes(nodes).filter(F.col("tags").getItem("amenity").isin(*amenities)).select(F.col("id").alias("site_id"), "lon", "lat")
+    return outlines.select("way_id").join(nearest_sites(corners, sites, ["way_id"]), "way_id", "left").select("way_id", "site_id", "distance_m")
+
+
 # Reference SQL (DuckDB) over the raw OSM tables.
 LATEST_NODE_VERSIONS_SQL = """
 SELECT DISTINCT id, version, lat, lon, CAST(ts AS TIMESTAMP) AS ts, tags FROM osm_nodes

@@ -67,8 +67,9 @@ def test_geopackage_to_geoparquet_reprojects(spark, scratch):
                                                 (2, "b", "8", 2.0, gpkg_geom(27700, body, envelope=0))])
     out = geopackage_to_geoparquet(spark, scratch + "/m.gpkg", scratch + "/geo")
     rows = {r.fid: r for r in out.collect()}
-    assert rows[2].geom is None and rows[1].srid == 4326
+    assert rows[1].srid == rows[2].srid == 4326
     lonlat = wkb.decode_polygonal(rows[1].geom)[1][0][0]
     assert abs(lonlat[1][0] - 10.0) < 1e-9
+    assert abs(wkb.decode_polygonal(rows[2].geom)[1][0][0][0] - [-7.557, 49.767]).max() < 1e-2  # the British grid's origin
     files = [f for f in os.listdir(scratch + "/geo") if f.endswith(".parquet")]
     assert b"geo" in pq.read_schema(os.path.join(scratch, "geo", files[0])).metadata

@@ -148,7 +148,7 @@ def test_geoparquet_footer_and_layout(spark, scratch):
     a = areas_df(spark, [(1, "a", "8", "administrative", "x", 4326, polygon_wkb([ring])),
                          (2, "b", "8", "administrative", None, 3857, polygon_wkb([ring])),
                          (3, "c", None, None, None, 4326, b"junk")])
-    path = write_geoparquet(geo.reproject_geometries(a).repartition(2), scratch + "/geo")
+    path = write_geoparquet(geo.reproject_features(a).repartition(2), scratch + "/geo")
     import glob
     files = glob.glob(path + "/*.parquet")
     assert files
