@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DataType, DoubleType, LongType, StringType,
@@ -30,10 +32,15 @@ WEATHER_WITH_RAIN_SCHEMA = StructType(WEATHER_SCHEMA.fields + [
 
 
 def is_one_object(body: str) -> Column:
-    """Whether a text is exactly one JSON object: not cut off, and with nothing but white space around it."""
-    text = F.btrim(F.col(body), F.lit(" \t\r\n"))
-    whole = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1
-    return F.coalesce(text.startswith("{") & text.endswith("}") & whole, F.lit(False))
+    """Whether a text is exactly one JSON object, with nothing but white space around it.
+
+    The text is put into an array beside a second key with a random name. Only a text that neither ends the array
+    nor is cut off leaves exactly these two keys and one element, and no text can imitate a name it doesn't know.
+    """
+    framed = F.concat(F.lit('{"a":['), F.col(body), F.lit(f'],"{uuid.uuid4().hex}":[]}}'))
+    parsed = F.from_json(framed, "map<string,array<string>>", {"allowSingleQuotes": "false"})
+    whole = F.exists(F.array(parsed), lambda found: (F.size(found) == 2) & (F.size(found["a"]) == 1))  # parses once
+    return F.coalesce(F.btrim(F.col(body), F.lit(" \t\r\n")).startswith("{") & whole, F.lit(False))
 
 
 def _with_variants(kind: DataType) -> DataType:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cityscope.operators.clean import clean_weather, flatten_weather, weather_readings
 from cityscope.operators.sequence import consecutive_pairs
 from cityscope.plans import weather as W
+from cityscope.sources.weather import parse_weather
 from tests.helpers import doc, raw_rows
 
 T0 = 1577856525  # 2020-01-01T05:28:45Z
@@ -121,3 +122,13 @@ def test_trailing_sums_match_brute_force(spark):
         total = sum(v2 for k2, s2, v2 in rows if k2 == k and s - 900 < s2 <= s)
         expected.append((k, dt.datetime(1970, 1, 1) + dt.timedelta(seconds=s), v, total))
     assert got == sorted(expected)
+
+
+def test_only_one_whole_object_counts_as_a_document(spark):
+    # Made-up bodies, most of them deliberately broken.
+    good = ['{"id":5}', ' \n{"id":5,"coord":{"lat":1.5,"lon":2}}\t', '{"id":5,"name":"]}"}']
+    bad = ['{"id":5}]}', "{'id': 5}", '{"id":5', '{"id":5}{"id":6}', '{"id":5},{"id":6}', '[{"id":5}]', '', '5', '{"id":5}],"x":[0', '{id:5}', '{"id":5} x', None]
+    bodies = spark.createDataFrame([(str(k), b) for k, b in enumerate(good + bad)], "file_name string, body string")
+    found = {int(r.file_name): r for r in parse_weather(bodies).collect()}
+    assert all(found[k].id == 5 for k in range(len(good)))
+    assert all(value is None for k in range(len(good), len(found)) for value in found[k][1:])
