@@ -7,7 +7,7 @@ trained on: only what the assistant says is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Turns that are put together in one row; a longer conversation has several rows.
@@ -22,20 +22,23 @@ def _parts(turn: Column) -> Column:
 
 
 def format_preferences(chosen: DataFrame, rejected: DataFrame, chapter: int = CHAPTER) -> DataFrame:
-    """``(pair_id, chapter, common_turns, prompt, chosen, rejected)``, one row for every ``chapter`` turns of a pair.
+    """``(pair_id, chapter, part, common_turns, prompt, chosen, rejected)``, one row for every ``chapter`` turns of a pair.
 
     Both inputs have ``pair_id``, ``turn``, ``role`` and ``text``, and turns are in
     the order of their numbers. ``common_turns`` counts the turns in this row that
     both begin with, ``prompt`` is their text, and the completions are
     ``array<struct<text, train>>``. Turns match if role and text do, nulls included.
 
-    A null text is empty and a null role "unknown". Of rows that repeat a turn's
-    number the first by role and text counts. Rows without a pair or a turn number
-    are left out. Equal conversations are all prompt, and a pair with only one
-    conversation has no prompt.
+    A null text is empty and a null role "unknown". Rows that repeat another one exactly count once. Different
+    turns with the same number follow each other by role and text, and turns without a number come last, in
+    rows of their own with a null ``chapter``. Where more than ``chapter`` turns share a number or have none, the
+    others are in further rows, numbered by ``part``. Turns without a ``pair_id`` belong to no pair and are left out.
+    Equal conversations are all prompt, and a pair with only one conversation has no prompt.
     """
-    sides = [df.filter("pair_id is not null and turn is not null")
-             .select("pair_id", "turn", F.lit(side).alias("side"), F.struct("role", "text").alias("said"))
+    same = F.row_number().over(Window.partitionBy("pair_id", "number").orderBy("role", "text"))
+    sides = [df.filter("pair_id is not null").select("pair_id", F.col("turn").alias("number"), "role", "text").distinct()
+             .select("pair_id", F.struct(F.col("number").isNull().alias("unnumbered"), "number", same.alias("place")).alias("turn"),
+                     F.lit(side).alias("side"), F.struct("role", "text").alias("said"))
              for df, side in ((chosen, "chosen"), (rejected, "rejected"))]
     pick = lambda side: F.min(F.when(F.col("side") == side, F.col("said"))).alias(side)
     turns = sides[0].unionByName(sides[1]).groupBy("pair_id", "turn").agg(pick("chosen"), pick("rejected"))
@@ -43,10 +46,10 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, chapter: int = CH
     splits = turns.groupBy("pair_id").agg(F.min(F.when(differs, F.col("turn"))).alias("split"))
     common = F.coalesce(F.col("turn") < F.col("split"), F.lit(True))
     listed = (turns.join(splits, "pair_id").withColumn("common", common)
-              .groupBy("pair_id", F.floor(F.col("turn") / chapter).alias("chapter"))
+              .groupBy("pair_id", F.floor(F.col("turn.number") / chapter).alias("chapter"), F.floor((F.col("turn.place") - 1) / chapter).alias("part"))
               .agg(F.sort_array(F.collect_list(F.struct("turn", "common", "chosen", "rejected"))).alias("turns")))
     shared = F.filter("turns", lambda t: t.common)
     own = lambda side: F.flatten(F.transform(F.filter("turns", lambda t: ~t.common & t[side].isNotNull()), lambda t: _parts(t[side])))
-    return listed.select("pair_id", "chapter", F.size(shared).alias("common_turns"),
+    return listed.select("pair_id", "chapter", "part", F.size(shared).alias("common_turns"),
                          F.array_join(F.transform(F.flatten(F.transform(shared, lambda t: _parts(t.chosen))), lambda p: p.text), "").alias("prompt"),
                          own("chosen").alias("chosen"), own("rejected").alias("rejected"))

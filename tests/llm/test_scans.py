@@ -81,6 +81,19 @@ def test_urls_match_plain_rules(spark):
     assert {r.page_id: tuple(r)[1:] for r in judged.collect()} == {k: plain(url) for k, url in enumerate(urls)}
 
 
+def test_no_turn_is_lost(spark):
+    # Made-up chat turns: a repeated row, one number for two turns, turns without a number, and one that belongs to no pair.
+    rows = [(1, 0, "user", "a"), (1, 0, "user", "a"), (1, 0, "user", "b"), (1, 1, "assistant", "c"), (1, None, "user", "d"), (1, None, None, "e"), (None, 0, "user", "f")]
+    chosen = spark.createDataFrame(rows, "pair_id long, turn long, role string, text string")
+    same = {(r.pair_id, r.chapter): r.prompt.replace("<|end|>\n", "").replace("|>\n", ":") for r in format_preferences(chosen, chosen).collect()}
+    assert same == {(1, 0): "<|user:a<|user:b<|assistant:c", (1, None): "<|unknown:e<|user:d"}
+    parts = format_preferences(chosen, chosen, chapter=1).filter("pair_id = 1 and chapter is null").collect()
+    assert sorted((r.part, r.common_turns) for r in parts) == [(0, 1), (1, 1)]
+    other = chosen.filter("text <> 'b'")
+    first = next(r for r in format_preferences(chosen, other).collect() if (r.pair_id, r.chapter) == (1, 0))
+    assert first.common_turns == 1 and [p.text for p in first.chosen if "end" in p.text] == ["b<|end|>\n", "c<|end|>\n"]
+
+
 def test_preferences_share_the_prompt(spark):
     # Made-up chat turns.
     schema = "pair_id long, turn long, role string, text string, chapter string"
