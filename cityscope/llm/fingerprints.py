@@ -4,13 +4,18 @@ A fingerprint is an invertible Bloom lookup table: every paragraph's 64-bit
 digest is added to three cells, each of which keeps a count, the exclusive-or of
 its digests and that of their checksums. Subtracting two tables cancels what the
 versions share. Cells left with a single digest give it away; taking it out of
-its other cells frees more digests, until all that differ are known. If that
-stops early, both tables are built again four times as large.
+its other cells frees more digests, until all that differ are known.
+
+Stored fingerprints are all that a comparison needs. A table is built as large as it
+takes to recover everything in it, and halving one is adding up neighbouring cells, so
+tables of different sizes can be subtracted. If too much differs for the smaller
+size, both are emptied and what they held goes into larger tables.
 """
 
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +24,12 @@ from pyspark.sql import functions as F
 
 from cityscope.llm.words import mix
 
-# A fingerprint's cells; enough to recover about six paragraphs that differ.
+# Cells of the smallest fingerprint, enough for about six paragraphs; larger ones hold twice as many, four times, and so on.
 CELLS = 12
 _HASHES = 3
 _CHECK = np.uint64(0xA24BAED4963EE407)
-# Tables that are subtracted together hold about this many cells, which fit the CPU's cache.
+_CELL = np.dtype([("count", "<i4"), ("digest", "<u8"), ("check", "<u4")])
+# Tables that are worked on together hold about this many cells, which fit the CPU's cache.
 _TOGETHER = 1 << 17
 
 
@@ -53,76 +59,152 @@ def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Tables:
     """Lookup tables of ``cells`` cells for ``rows`` rows, side by side."""
 
-    def __init__(self, rows: int, cells: int):
+    def __init__(self, rows: int, cells: int, content: np.ndarray | None = None):
         self.rows, self.cells = rows, cells
-        self.count = np.zeros(rows * cells, dtype=np.int32)
-        self.digests = np.zeros(rows * cells, dtype=np.uint64)
-        self.checks = np.zeros(rows * cells, dtype=np.uint64)
+        self.content = np.zeros(rows * cells, dtype=_CELL) if content is None else content
 
     def add(self, digests: np.ndarray, rows: np.ndarray, times: np.ndarray | int) -> None:
-        checks, part = mix(digests ^ _CHECK), self.cells // _HASHES
+        checks, part = _check(digests), self.cells // _HASHES
         for k in range(_HASHES):
             place = (mix(digests + np.uint64(k + 1)) >> np.uint64(32)) * np.uint64(part) >> np.uint64(32)
             cell = rows * self.cells + k * part + place.astype(np.int64)
-            np.add.at(self.count, cell, times)
-            np.bitwise_xor.at(self.digests, cell, digests)
-            np.bitwise_xor.at(self.checks, cell, checks)
+            np.add.at(self.content["count"], cell, times)
+            np.bitwise_xor.at(self.content["digest"], cell, digests)
+            np.bitwise_xor.at(self.content["check"], cell, checks)
+
+    def folded(self, cells: int) -> Tables:
+        """The same rows in tables of fewer cells."""
+        if cells == self.cells:
+            return self
+        near, small = self.content.reshape(self.rows * cells, -1), Tables(self.rows, cells)
+        small.content["count"] = near["count"].sum(axis=1)
+        for field in ("digest", "check"):
+            small.content[field] = np.bitwise_xor.reduce(near[field], axis=1)
+        return small
+
+    def minus(self, other: Tables) -> Tables:
+        left = Tables(self.rows, self.cells)
+        left.content["count"] = self.content["count"] - other.content["count"]
+        for field in ("digest", "check"):
+            left.content[field] = self.content[field] ^ other.content[field]
+        return left
 
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Recover what the tables hold: digests, their rows and signs; and which rows came out whole."""
+        """Take out what the tables hold: digests, their rows and signs; and which rows came out whole."""
         found = []
         while True:
-            cell = np.flatnonzero(np.abs(self.count) == 1)
-            cell = cell[mix(self.digests[cell] ^ _CHECK) == self.checks[cell]]
+            cell = np.flatnonzero(np.abs(self.content["count"]) == 1)
+            cell = cell[_check(self.content["digest"][cell]) == self.content["check"][cell]]
             if not len(cell):
                 break
-            digests, rows, signs = self.digests[cell], cell // self.cells, self.count[cell]
+            digests, rows, signs = self.content["digest"][cell], cell // self.cells, self.content["count"][cell]
             first = np.unique(mix(rows.astype(np.uint64)) ^ digests, return_index=True)[1]
             found.append((digests[first], rows[first], signs[first]))
             self.add(digests[first], rows[first], -signs[first])
-        left = (self.count != 0) | (self.digests != 0) | (self.checks != 0)
-        whole = ~left.reshape(self.rows, self.cells).any(axis=1)
-        parts = [np.concatenate(x) for x in zip(*found)] if found else [np.empty(0, t) for t in (np.uint64, int, int)]
-        return *parts, whole
+        left = (self.content["count"] != 0) | (self.content["digest"] != 0) | (self.content["check"] != 0)
+        return *_joined(found), ~left.reshape(self.rows, self.cells).any(axis=1)
+
+
+def _check(digests: np.ndarray) -> np.ndarray:
+    return (mix(digests ^ _CHECK) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+
+
+def _joined(found: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digests, rows and signs of several finds as one."""
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.uint64), np.empty(0, int), np.empty(0, int))
+
+
+def _slices(rows: np.ndarray, cells: int) -> Iterator[np.ndarray]:
+    step = max(1, _TOGETHER // cells)
+    return (rows[at:at + step] for at in range(0, len(rows), step))
+
+
+def _filled(values: np.ndarray, rows: np.ndarray, signs: np.ndarray, own: np.ndarray, cells: int) -> Tables:
+    """Tables of the rows ``own``, ascending, from digests sorted by row."""
+    low, high = np.searchsorted(rows, [own[0], own[-1] + 1])
+    place = np.searchsorted(own, rows[low:high])
+    here = own[np.minimum(place, len(own) - 1)] == rows[low:high]
+    tables = Tables(len(own), cells)
+    tables.add(values[low:high][here], place[here], signs[low:high][here])
+    return tables
 
 
 def _fingerprints(digests: pa.Array) -> pa.Array:
     values, rows = _flat(digests)
-    tables = Tables(len(digests), CELLS)
-    tables.add(values, rows, 1)
-    record = np.zeros(tables.rows * CELLS, dtype=[("count", "<i4"), ("digest", "<u8"), ("check", "<u4")])
-    record["count"], record["digest"], record["check"] = tables.count, tables.digests, tables.checks & 0xFFFFFFFF
-    data, size = record.tobytes(), CELLS * record.itemsize
-    return pa.array([base64.b64encode(data[at:at + size]).decode() for at in range(0, len(data), size)], pa.string())
-
-
-def _differences(old: pa.Array, new: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Digests that only one version has, their rows, and 1 for the old or -1 for the new version."""
-    values, rows = (np.concatenate(x) for x in zip(_flat(old), _flat(new)))
-    signs = np.ones(len(values), dtype=np.int32)
-    signs[int(old.offsets[-1].as_py()) - int(old.offsets[0].as_py()):] = -1
-    order = np.argsort(rows, kind="stable")
-    values, rows, signs = values[order], rows[order], signs[order]
-    found, todo, cells = [], np.arange(len(old)), CELLS
+    signs, out = np.ones(len(values), dtype=np.int32), np.empty(len(digests), dtype=object)
+    need = 1.5 * np.diff(digests.offsets.to_numpy()) / CELLS
+    cells = CELLS << np.ceil(np.log2(np.maximum(need, 1))).astype(np.int64)
+    todo = np.arange(len(digests))
     while len(todo):
         failed = []
-        for at in range(0, len(todo), max(1, _TOGETHER // cells)):
-            own = todo[at:at + max(1, _TOGETHER // cells)]
-            low, high = np.searchsorted(rows, [own[0], own[-1] + 1])
-            place = np.searchsorted(own, rows[low:high])
-            here = own[np.minimum(place, len(own) - 1)] == rows[low:high]
-            tables = Tables(len(own), cells)
-            tables.add(values[low:high][here], place[here], signs[low:high][here])
-            digests, row, sign, whole = tables.peel()
+        for size in np.unique(cells[todo]):
+            for own in _slices(todo[cells[todo] == size], size):
+                tables = _filled(values, rows, signs, own, size)
+                data = tables.content.tobytes()
+                whole = tables.peel()[-1]
+                length = len(data) // len(own)
+                for k in np.flatnonzero(whole):
+                    out[own[k]] = base64.b64encode(data[k * length:(k + 1) * length]).decode()
+                failed.append(own[~whole])
+        todo = np.sort(np.concatenate(failed))
+        cells[todo] *= 2
+    return pa.array(out, pa.string())
+
+
+def _stored(fingerprints: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    """The tables' bytes and their numbers of cells."""
+    data = [base64.b64decode(x) if x else bytes(CELLS * _CELL.itemsize) for x in fingerprints.to_pylist()]
+    return data, np.array([len(x) // _CELL.itemsize for x in data], dtype=np.int64)
+
+
+def _tables(data: list[bytes], own: np.ndarray, cells: int) -> Tables:
+    return Tables(len(own), cells, np.frombuffer(b"".join([data[k] for k in own]), dtype=_CELL).copy())
+
+
+def _emptied(data: list[bytes], sizes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All digests in the tables of the given rows, and each one's row."""
+    found = []
+    for cells in np.unique(sizes[rows]):
+        for own in _slices(rows[sizes[rows] == cells], cells):
+            digests, row, sign, _ = _tables(data, own, cells).peel()
+            found.append((digests, own[row], sign))
+    return _joined(found)[:2]
+
+
+def _differences(old: pa.Array, new: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Digests that only one version has, their rows, and 1 for the old or -1 for the new version; and the digests in both tables of each row."""
+    (before, a), (after, b) = _stored(old), _stored(new)
+    found, failed, held = [], [np.empty(0, int)], np.zeros(len(old), dtype=np.int64)
+    for x, y in np.unique(np.stack([a, b], axis=1), axis=0):
+        for own in _slices(np.flatnonzero((a == x) & (b == y)), max(x, y)):
+            left, right = _tables(before, own, x), _tables(after, own, y)
+            held[own] = sum(t.content["count"].reshape(len(own), -1).sum(axis=1) for t in (left, right)) // _HASHES
+            digests, row, sign, whole = left.folded(min(x, y)).minus(right.folded(min(x, y))).peel()
             keep = whole[row]
             found.append((digests[keep], own[row[keep]], sign[keep]))
             failed.append(own[~whole])
-        todo, cells = np.concatenate(failed), 4 * cells
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else tuple(np.empty(0, int) for _ in range(3))
+    todo = np.sort(np.concatenate(failed))
+    parts = [_emptied(data, sizes, todo) for data, sizes in ((before, a), (after, b))]
+    values, rows = (np.concatenate(x) for x in zip(*parts))
+    signs = np.repeat(np.array([1, -1], dtype=np.int32), [len(p[0]) for p in parts])
+    order = np.argsort(rows, kind="stable")
+    values, rows, signs = values[order], rows[order], signs[order]
+    cells = 2 * np.minimum(a, b)
+    while len(todo):
+        failed = []
+        for size in np.unique(cells[todo]):
+            for own in _slices(todo[cells[todo] == size], size):
+                digests, row, sign, whole = _filled(values, rows, signs, own, size).peel()
+                keep = whole[row]
+                found.append((digests[keep], own[row[keep]], sign[keep]))
+                failed.append(own[~whole])
+        todo = np.sort(np.concatenate(failed))
+        cells[todo] *= 2
+    return *_joined(found), held
 
 
 def _changes(old: pa.Array, new: pa.Array) -> pa.Array:
-    digests, rows, signs = _differences(old, new)
+    digests, rows, signs, _ = _differences(old, new)
     fields = []
     for sign in (1, -1):
         own, row = digests[signs == sign].view(np.int64), rows[signs == sign]
@@ -133,9 +215,8 @@ def _changes(old: pa.Array, new: pa.Array) -> pa.Array:
 
 
 def _likeness(old: pa.Array, new: pa.Array) -> pa.Array:
-    _, rows, _ = _differences(old, new)
-    sizes = np.diff(old.offsets.to_numpy()) + np.diff(new.offsets.to_numpy())
-    return pa.array(1 - np.bincount(rows, minlength=len(old)) / np.maximum(sizes, 1), pa.float64())
+    _, rows, _, held = _differences(old, new)
+    return pa.array(1 - np.bincount(rows, minlength=len(old)) / np.maximum(held, 1), pa.float64())
 
 
 def fingerprint(digests: Column) -> Column:
@@ -144,10 +225,13 @@ def fingerprint(digests: Column) -> Column:
 
 
 def changes(old: Column, new: Column) -> Column:
-    """``struct<removed, added>``: the paragraph digests that only the old or the new version holds, ascending."""
+    """``struct<removed, added>`` from two fingerprints: the paragraph digests that only the old or the new version holds, ascending."""
     return F.arrow_udf(_changes, "struct<removed:array<long>,added:array<long>>")(old, new)
 
 
 def likeness(old: Column, new: Column) -> Column:
-    """Share of two versions' paragraphs that they have in common, 0 to 1; 1 for two empty versions."""
+    """Share of paragraphs that two versions have in common, from their fingerprints, 0 to 1; 1 for two empty versions.
+
+    A null fingerprint counts as that of an empty text.
+    """
     return F.arrow_udf(_likeness, "double")(old, new)

@@ -22,13 +22,13 @@ def test_changes_recover_all_paragraphs(spark):
     draw = random.Random(1)
     lines = lambda: [f"p{draw.randint(0, 400)}" for _ in range(draw.randint(0, 300))]
     texts = [(k, "\n".join(lines()), "\n".join(lines())) for k in range(60)] + [(90, None, ""), (91, "a\na\nb", "a\nb"), (92, "x", None)]
-    both = spark.createDataFrame(texts, "k long, old string, new string").select("*", paragraphs(F.col("old")).alias("a"), paragraphs(F.col("new")).alias("b"))
+    both = spark.createDataFrame(texts, "k long, old string, new string").select("*", *[fingerprint(paragraphs(F.col(x))).alias(y) for x, y in (("old", "a"), ("new", "b"))])
     for row in both.select("old", "new", changes(F.col("a"), F.col("b")).alias("c"), likeness(F.col("a"), F.col("b")).alias("like")).collect():
         old, new = (collections.Counter(x.split("\n") if x else []) for x in (row.old, row.new))
         assert (len(row.c.removed), len(row.c.added)) == ((old - new).total(), (new - old).total())
         total = old.total() + new.total()
         assert row.like == pytest.approx(2 * (old & new).total() / total if total else 1)
-    same = both.select(fingerprint(F.col("a")).alias("f"), "old").distinct()
+    same = both.select(F.col("a").alias("f"), "old").distinct()
     assert same.select("f").distinct().count() == len({x or "" for _, x, _ in texts})
 
 
