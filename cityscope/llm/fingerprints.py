@@ -61,47 +61,53 @@ class Tables:
 
     def __init__(self, rows: int, cells: int, content: np.ndarray | None = None):
         self.rows, self.cells = rows, cells
-        self.content = np.zeros(rows * cells, dtype=_CELL) if content is None else content
+        # An array per field: scattered updates of one packed array are several times slower.
+        self.count, self.digest, self.check = (
+            np.zeros(rows * cells, dtype=_CELL[f]) if content is None else content[f].copy() for f in _CELL.names)
+
+    def content(self) -> np.ndarray:
+        packed = np.empty(self.rows * self.cells, dtype=_CELL)
+        for field in _CELL.names:
+            packed[field] = getattr(self, field)
+        return packed
 
     def add(self, digests: np.ndarray, rows: np.ndarray, times: np.ndarray | int) -> None:
         checks, part = _check(digests), self.cells // _HASHES
         for k in range(_HASHES):
             place = (mix(digests + np.uint64(k + 1)) >> np.uint64(32)) * np.uint64(part) >> np.uint64(32)
             cell = rows * self.cells + k * part + place.astype(np.int64)
-            np.add.at(self.content["count"], cell, times)
-            np.bitwise_xor.at(self.content["digest"], cell, digests)
-            np.bitwise_xor.at(self.content["check"], cell, checks)
+            np.add.at(self.count, cell, times)
+            np.bitwise_xor.at(self.digest, cell, digests)
+            np.bitwise_xor.at(self.check, cell, checks)
 
     def folded(self, cells: int) -> Tables:
         """The same rows in tables of fewer cells."""
         if cells == self.cells:
             return self
-        near, small = self.content.reshape(self.rows * cells, -1), Tables(self.rows, cells)
-        small.content["count"] = near["count"].sum(axis=1)
-        for field in ("digest", "check"):
-            small.content[field] = np.bitwise_xor.reduce(near[field], axis=1)
+        small, near = Tables(self.rows, cells), (self.rows * cells, -1)
+        small.count = self.count.reshape(near).sum(axis=1, dtype=np.int32)
+        small.digest = np.bitwise_xor.reduce(self.digest.reshape(near), axis=1)
+        small.check = np.bitwise_xor.reduce(self.check.reshape(near), axis=1)
         return small
 
     def minus(self, other: Tables) -> Tables:
         left = Tables(self.rows, self.cells)
-        left.content["count"] = self.content["count"] - other.content["count"]
-        for field in ("digest", "check"):
-            left.content[field] = self.content[field] ^ other.content[field]
+        left.count, left.digest, left.check = self.count - other.count, self.digest ^ other.digest, self.check ^ other.check
         return left
 
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Take out what the tables hold: digests, their rows and signs; and which rows came out whole."""
         found = []
         while True:
-            cell = np.flatnonzero(np.abs(self.content["count"]) == 1)
-            cell = cell[_check(self.content["digest"][cell]) == self.content["check"][cell]]
+            cell = np.flatnonzero(np.abs(self.count) == 1)
+            cell = cell[_check(self.digest[cell]) == self.check[cell]]
             if not len(cell):
                 break
-            digests, rows, signs = self.content["digest"][cell], cell // self.cells, self.content["count"][cell]
+            digests, rows, signs = self.digest[cell], cell // self.cells, self.count[cell]
             first = np.unique(mix(rows.astype(np.uint64)) ^ digests, return_index=True)[1]
             found.append((digests[first], rows[first], signs[first]))
             self.add(digests[first], rows[first], -signs[first])
-        left = (self.content["count"] != 0) | (self.content["digest"] != 0) | (self.content["check"] != 0)
+        left = (self.count != 0) | (self.digest != 0) | (self.check != 0)
         return *_joined(found), ~left.reshape(self.rows, self.cells).any(axis=1)
 
 
@@ -140,7 +146,7 @@ def _fingerprints(digests: pa.Array) -> pa.Array:
         for size in np.unique(cells[todo]):
             for own in _slices(todo[cells[todo] == size], size):
                 tables = _filled(values, rows, signs, own, size)
-                data = tables.content.tobytes()
+                data = tables.content().tobytes()
                 whole = tables.peel()[-1]
                 length = len(data) // len(own)
                 for k in np.flatnonzero(whole):
@@ -158,7 +164,7 @@ def _stored(fingerprints: pa.Array) -> tuple[list[bytes], np.ndarray]:
 
 
 def _tables(data: list[bytes], own: np.ndarray, cells: int) -> Tables:
-    return Tables(len(own), cells, np.frombuffer(b"".join([data[k] for k in own]), dtype=_CELL).copy())
+    return Tables(len(own), cells, np.frombuffer(b"".join([data[k] for k in own]), dtype=_CELL))
 
 
 def _emptied(data: list[bytes], sizes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -178,7 +184,7 @@ def _differences(old: pa.Array, new: pa.Array) -> tuple[np.ndarray, np.ndarray,
     for x, y in np.unique(np.stack([a, b], axis=1), axis=0):
         for own in _slices(np.flatnonzero((a == x) & (b == y)), max(x, y)):
             left, right = _tables(before, own, x), _tables(after, own, y)
-            held[own] = sum(t.content["count"].reshape(len(own), -1).sum(axis=1) for t in (left, right)) // _HASHES
+            held[own] = sum(t.count.reshape(len(own), -1).sum(axis=1) for t in (left, right)) // _HASHES
             digests, row, sign, whole = left.folded(min(x, y)).minus(right.folded(min(x, y))).peel()
             keep = whole[row]
             found.append((digests[keep], own[row[keep]], sign[keep]))
@@ -189,7 +195,7 @@ def _differences(old: pa.Array, new: pa.Array) -> tuple[np.ndarray, np.ndarray,
     signs = np.repeat(np.array([1, -1], dtype=np.int32), [len(p[0]) for p in parts])
     order = np.argsort(rows, kind="stable")
     values, rows, signs = values[order], rows[order], signs[order]
-    cells = 2 * np.minimum(a, b)
+    cells = np.where(a == b, 2 * a, np.maximum(a, b))
     while len(todo):
         failed = []
         for size in np.unique(cells[todo]):
