@@ -7,10 +7,12 @@ reading; unknown cities get region ``UNK``.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityscope.functions import region_code, utc_year, weighted_score
+from cityscope.functions import region_code, utc_date, utc_year, weighted_score
 from cityscope.operators.clean import clean_census, clean_weather, drop_if_present, rename_if_present, with_constants
 from cityscope.operators.joins import join_optional, join_small
 from cityscope.operators.quality import score_summary
@@ -19,9 +21,10 @@ from cityscope.plans.census import flood_risk_resolved
 from cityscope.plans.inputs import CLEAN_CENSUS_SQL, CLEAN_WEATHER_ROWS_SQL, flat_readings
 from cityscope.plans.weather import with_anomaly
 from cityscope.session import fresh_dir
+from cityscope.sinks.parts import read_parts, replace_parts
 from cityscope.sinks.tables import load_table, register_table, write_overwrite
 from cityscope.sources.files import read_or_empty
-from cityscope.tables import materialize, spread, table_path
+from cityscope.tables import materialize, read_table, spread, table_path
 
 # Region and year every geo row is stamped with, and its exposure.
 GEO_STAMP = {"region": "LON", "year": 2025, "infra_exposure": 1.0}
@@ -45,9 +48,11 @@ def demographics(census: DataFrame) -> DataFrame:
     return named.filter(F.col("year").isNotNull()).select("region", "year", "population_density")
 
 
-def uvi_composite(weather: DataFrame, census: DataFrame, areas: DataFrame, flood: DataFrame) -> DataFrame:
+def uvi_composite(weather: DataFrame, census: DataFrame, areas: DataFrame, flood: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The composite index from clean weather rows, clean census rows, admin areas and flood rows.
 
+    ``keep`` names columns of the weather rows to carry along.
+
     Each dimension is small (census and flood are per region-year, the geo
     rows are the admin areas), so each left join broadcasts it after a size
     check; the readings are never shuffled. A reading matching several rows
@@ -55,7 +60,7 @@ def uvi_composite(weather: DataFrame, census: DataFrame, areas: DataFrame, flood
     """
     facts = weather.select(region_code("name", default="UNK").alias("region"),
                            utc_year("dt").alias("year"), F.col("dt").alias("timestamp"),
-                           F.lit(0.0).alias("temp_anomaly"))
+                           F.lit(0.0).alias("temp_anomaly"), *keep)
     density = demographics(census)
     geo = with_constants(areas.select(), GEO_STAMP)
     out = join_small(facts, density, ["region", "year"], "left")
@@ -64,24 +69,28 @@ def uvi_composite(weather: DataFrame, census: DataFrame, areas: DataFrame, flood
     out = join_small(out, geo, ["region", "year"], "left")  # last, as it repeats readings
     out = out.withColumn("density_k", F.col("population_density") / F.lit(1000.0))
     score = weighted_score([(F.col(c), w) for c, w in COMPOSITE_TERMS], nulls_as_zero=True)
-    return project_scores(out.withColumn("uvi_score", score))
+    return project_scores(out.withColumn("uvi_score", score), keep=keep)
 
 
 def project_scores(df: DataFrame, region: str = "region", time: str = "timestamp",
-                   score: str = "uvi_score") -> DataFrame:
+                   score: str = "uvi_score", keep: tuple[str, ...] = ()) -> DataFrame:
     """The published columns: ``region``, ``timestamp`` (a timestamp) and ``uvi_score`` (a double)."""
     return df.select(F.col(region).alias("region"), F.col(time).cast("timestamp").alias("timestamp"),
-                     F.col(score).cast("double").alias("uvi_score"))
+                     F.col(score).cast("double").alias("uvi_score"), *keep)
+
+
+def _dimensions(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clean census rows, admin areas and flood rows; a missing table counts as empty."""
+    return (clean_census(read_or_empty(spark, table_path(root, "census_raw"), CENSUS_RAW_SCHEMA)),
+            read_or_empty(spark, table_path(root, "admin_areas"), AREAS_SCHEMA),
+            read_or_empty(spark, table_path(root, "flood_zones"), FLOOD_SCHEMA))
 
 
 def uvi_composite_index(spark: SparkSession, root: str) -> DataFrame:
     """Composite index over the raw tables in ``root``; a missing table counts as empty."""
     landed = read_or_empty(spark, table_path(root, "weather_raw"), "file_name string, body string")
     weather = clean_weather(spread(landed.select("file_name", "body")), keep=("file_name",))
-    census = clean_census(read_or_empty(spark, table_path(root, "census_raw"), CENSUS_RAW_SCHEMA))
-    areas = read_or_empty(spark, table_path(root, "admin_areas"), AREAS_SCHEMA)
-    flood = read_or_empty(spark, table_path(root, "flood_zones"), FLOOD_SCHEMA)
-    return uvi_composite(weather, census, areas, flood)
+    return uvi_composite(weather, *_dimensions(spark, root))
 
 
 def measured_composite(readings: DataFrame, density: DataFrame, flood: DataFrame) -> DataFrame:
@@ -133,6 +142,35 @@ def publish_composite_scores(spark: SparkSession, root: str) -> DataFrame:
                           "uvi_composite", "warehouse_uvi", fresh_dir(spark, "warehouse_uvi"))
 
 
+LOADED_SCHEMA = f"{WAREHOUSE_SCHEMA}, load_day date"
+
+
+def load_scores(spark: SparkSession, root: str, path: str, first: date, last: date) -> None:
+    """Score the documents fetched from ``first`` to ``last`` (UTC, both included) into the warehouse table at ``path``.
+
+    The rows of these days are replaced as a whole, so days can be loaded in any order and again.
+    """
+    fetched = F.col("fetched_at")
+    landed = read_table(spark, root, "weather_raw").filter(
+        (fetched >= F.lit(f"{first} 00:00:00Z").cast("timestamp")) & (fetched < F.lit(f"{last + timedelta(days=1)} 00:00:00Z").cast("timestamp")))
+    weather = clean_weather(spread(landed.select("file_name", "body", utc_date("fetched_at").alias("load_day"))), keep=("file_name", "load_day"))
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("load_day"))
+    replace_parts(uvi_composite(weather, *_dimensions(spark, root), keep=("load_day",)), days, path, "load_day")
+
+
+def daily_score_loads(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Backfill the warehouse table of scores, a run for each year, load the newest day again, and summarise each day."""
+    path = path or fresh_dir(spark, "score_loads")
+    day = utc_date("fetched_at")
+    first, last = read_table(spark, root, "weather_raw").agg(F.min(day), F.max(day)).first()
+    if first is not None:
+        for year in range(first.year, last.year + 1):
+            load_scores(spark, root, path, max(first, date(year, 1, 1)), min(last, date(year, 12, 31)))
+        load_scores(spark, root, path, last, last)
+    return (read_parts(spark, path, LOADED_SCHEMA, "load_day").groupBy("load_day")
+            .agg(F.count(F.lit(1)).alias("row_count"), F.min("uvi_score").alias("min_score"), F.max("uvi_score").alias("max_score")))
+
+
 # Reference SQL (DuckDB) of the composite index over the raw tables.
 UVI_COMPOSITE_INDEX_SQL = f"""
 WITH w AS (
