@@ -136,10 +136,13 @@ def publish_scores(spark: SparkSession, scores: DataFrame, path: str, table: str
     return score_summary(snapshot, "uvi_score")
 
 
-def publish_composite_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the composite index and return the post-load summary."""
-    return publish_scores(spark, uvi_composite_index(spark, root), fresh_dir(spark, "uvi_composite"),
-                          "uvi_composite", "warehouse_uvi", fresh_dir(spark, "warehouse_uvi"))
+def publish_composite_scores(spark: SparkSession, root: str, path: str | None = None, warehouse_path: str | None = None) -> DataFrame:
+    """Publish the composite index and return the post-load summary.
+
+    The snapshot and the warehouse table are kept at the given paths; without them they last as long as the process.
+    """
+    return publish_scores(spark, uvi_composite_index(spark, root), path or fresh_dir(spark, "uvi_composite"),
+                          "uvi_composite", "warehouse_uvi", warehouse_path or fresh_dir(spark, "warehouse_uvi"))
 
 
 LOADED_SCHEMA = f"{WAREHOUSE_SCHEMA}, load_day date"

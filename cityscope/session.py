@@ -42,8 +42,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and checkpoints.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (a
-    shared file system every executor can reach). When the session has none
-    (local runs and tests) a fresh local folder is created and registered.
+    shared file system every executor can reach); without one the job stops. When a
+    local session has none, a fresh local folder is created and registered.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -56,6 +56,8 @@ def work_dir(spark: SparkSession) -> str:
         jsc_dir = context._jsc.sc().getCheckpointDir()
         if jsc_dir.isDefined():
             return jsc_dir.get().rstrip("/")
+    if not spark.conf.get("spark.master", "local").startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     local = tempfile.mkdtemp(prefix="cityscope-")
     spark.conf.set("spark.checkpoint.dir", local)
     if context is not None:

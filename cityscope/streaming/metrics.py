@@ -75,12 +75,15 @@ def drop_late(batch: DataFrame, watermark_before: F.Column, limit_seconds: int)
     The newest earlier time of a row is the greatest ``ts`` of all rows that
     arrived strictly before it: ``watermark_before`` (from earlier batches)
     or rows of this batch with a smaller ``received_at``. The running maximum
-    is taken over the batch's distinct arrival times, a table bounded by the
-    micro-batch size.
+    is taken within each hour of arrival and then, from one maximum per hour,
+    across the hours before, so no task holds all arrival times.
     """
-    arrivals = batch.groupBy("received_at").agg(F.max("ts").alias("_max_ts"))
-    w = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-    arrivals = arrivals.withColumn("_seen", F.max("_max_ts").over(w))
+    arrivals = (batch.groupBy("received_at").agg(F.max("ts").alias("_max_ts"))
+                .withColumn("_hour", F.floor(F.unix_micros("received_at") / F.lit(3_600_000_000))))
+    earlier = lambda w: F.max("_max_ts").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    hours = arrivals.groupBy("_hour").agg(F.max("_max_ts").alias("_max_ts")).select("_hour", earlier(Window.orderBy("_hour")).alias("_before"))
+    arrivals = (arrivals.withColumn("_within", earlier(Window.partitionBy("_hour").orderBy("received_at"))).join(hours, "_hour")
+                .withColumn("_seen", F.greatest("_within", "_before")))
     seen = F.greatest(F.col("_seen"), watermark_before)
     limit = F.expr(f"INTERVAL {int(limit_seconds)} SECONDS")
     return (batch.join(arrivals.select("received_at", "_seen"), "received_at")
