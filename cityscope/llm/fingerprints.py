@@ -31,6 +31,8 @@ _CHECK = np.uint64(0xA24BAED4963EE407)
 _CELL = np.dtype([("count", "<i4"), ("digest", "<u8"), ("check", "<u4")])
 # Tables that are worked on together hold about this many cells, which fit the CPU's cache.
 _TOGETHER = 1 << 17
+# Rows of which a task holds all versions' fingerprints at a time.
+_ROWS = 1000
 
 
 def paragraphs(text: Column) -> Column:
@@ -225,6 +227,25 @@ def _likeness(old: pa.Array, new: pa.Array) -> pa.Array:
     return pa.array(1 - np.bincount(rows, minlength=len(old)) / np.maximum(held, 1), pa.float64())
 
 
+def _compared(*digests: pa.Array) -> pa.Array:
+    parts = []
+    for at in range(0, max(1, len(digests[0])), _ROWS):
+        prints = [_fingerprints(d.slice(at, _ROWS)) for d in digests]
+        alike = [_likeness(prints[0], p) for p in prints[1:]]
+        names = [f"fingerprint_{k}" for k in range(len(prints))] + [f"likeness_{k + 1}" for k in range(len(alike))]
+        parts.append(pa.StructArray.from_arrays(prints + alike, names))
+    return pa.concat_arrays(parts)
+
+
+def compared(*digests: Column) -> Column:
+    """Fingerprints of several versions and the first one's likeness to each other one, all in one Python worker.
+
+    A struct of ``fingerprint_0``, ``fingerprint_1`` and so on, then ``likeness_1`` and so on.
+    """
+    fields = [f"fingerprint_{k}:string" for k in range(len(digests))] + [f"likeness_{k}:double" for k in range(1, len(digests))]
+    return F.arrow_udf(_compared, f"struct<{','.join(fields)}>")(*digests)
+
+
 def fingerprint(digests: Column) -> Column:
     """The fingerprint of :func:`paragraphs` as text; equal texts have equal fingerprints."""
     return F.arrow_udf(_fingerprints, "string")(digests)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cityscope.llm import near_copies, subword_lm
-from cityscope.llm.fingerprints import changes, fingerprint, likeness, paragraphs
+from cityscope.llm.fingerprints import changes, compared, fingerprint, likeness, paragraphs
 from cityscope.llm.mixing import mix_documents
 from cityscope.llm.near_copies import near_copy_groups
 from cityscope.llm.quality import classify_documents
@@ -28,6 +28,8 @@ def test_changes_recover_all_paragraphs(spark):
         assert (len(row.c.removed), len(row.c.added)) == ((old - new).total(), (new - old).total())
         total = old.total() + new.total()
         assert row.like == pytest.approx(2 * (old & new).total() / total if total else 1)
+    at_once = both.select("a", "b", likeness(F.col("a"), F.col("b")).alias("like"), compared(paragraphs(F.col("old")), paragraphs(F.col("new"))).alias("c"))
+    assert at_once.filter("c.fingerprint_0 = a and c.fingerprint_1 = b and c.likeness_1 = like").count() == len(texts)
     same = both.select(F.col("a").alias("f"), "old").distinct()
     assert same.select("f").distinct().count() == len({x or "" for _, x, _ in texts})
 
