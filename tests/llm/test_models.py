@@ -16,6 +16,7 @@ from cityscope.llm.quality import classify_documents
 from cityscope.llm.subword_lm import Lattice, score_documents
 from cityscope.llm.vector_copies import near_copy_vectors
 from cityscope.llm.words import word_hashes, words
+from cityscope.tables import materialize
 
 
 def test_changes_recover_all_paragraphs(spark):
@@ -179,6 +180,19 @@ def test_near_copies_match_all_pairs(spark, monkeypatch):
     assert near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_texts_join_their_groups_without_a_shuffle(spark):
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(9)], "doc_id long, text string")
+    rows = materialize(docs.filter("doc_id < 3").select(F.col("doc_id").alias("doc"), F.lit(1).alias("group")))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many ids to send unasked
+    try:
+        found = near_copies._with_texts(docs, rows)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert {(r.doc, r.text) for r in found.collect()} == {(k, f"text {k}") for k in range(3)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_near_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(6)
     base = draw.standard_normal((40, 16))
