@@ -33,16 +33,20 @@ def yearly_spine(readings: DataFrame, census: DataFrame, seed_from_history: bool
                          seed_from_history=seed_from_history)
 
 
-def uvi_yearly(weather: DataFrame, census: DataFrame, areas: DataFrame,
-               seed_from_history: bool = False) -> DataFrame:
-    """The yearly index from clean weather rows, clean census rows and admin areas."""
+def scored_readings(weather: DataFrame, census: DataFrame, areas: DataFrame, seed_from_history: bool = False) -> DataFrame:
+    """Readings with their region's population and ``uvi``, once per row of ``areas`` (``region_code`` and any others)."""
     # The mapped readings feed both the year bounds and the join; writing
     # their few columns once is cheaper than parsing the documents twice.
     r = materialize(mapped_readings(weather), "mapped_readings")
     spine = yearly_spine(r, census, seed_from_history).select("region_code", "year", "population")
-    joined = join_region_year(r, spine, mapped_areas(areas))
     uvi = weighted_score([(F.col(c), w) for c, w in YEARLY_WEIGHTS])
-    return joined.select(*YEARLY_COLUMNS[:-1], uvi.alias("uvi"))
+    return join_region_year(r, spine, areas).withColumn("uvi", uvi)
+
+
+def uvi_yearly(weather: DataFrame, census: DataFrame, areas: DataFrame,
+               seed_from_history: bool = False) -> DataFrame:
+    """The yearly index from clean weather rows, clean census rows and admin areas."""
+    return scored_readings(weather, census, mapped_areas(areas), seed_from_history).select(YEARLY_COLUMNS)
 
 
 def uvi_yearly_index(spark: SparkSession, root: str) -> DataFrame:
@@ -134,16 +138,19 @@ def uvi_regression(spark: SparkSession, root: str, model_path: str | None = None
     """Least-squares fit of the yearly score on its features; the model is saved for scoring.
 
     The normal-equation solver needs one pass that sums a small feature
-    matrix per task, so training scales with the table.
+    matrix per task. The index repeats a reading for each area of its region; here
+    it comes once and counts as often, which gives the same sums, so
+    training grows with the readings and not with readings times areas.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    rows = uvi_yearly_index(spark, root).filter(F.col("uvi").isNotNull())
-    rows = rows.select(*[F.col(c).cast("double").alias(c) for c in REGRESSION_FEATURES], "uvi")
+    areas = mapped_areas(read_table(spark, root, "admin_areas")).groupBy("region_code").agg(F.count("*").cast("double").alias("areas"))
+    rows = scored_readings(clean_weather_rows(spark, root), census_rows(spark, root), areas).filter(F.col("uvi").isNotNull())
+    rows = rows.select(*[F.col(c).cast("double").alias(c) for c in REGRESSION_FEATURES], "uvi", "areas")
     data = VectorAssembler(inputCols=list(REGRESSION_FEATURES), outputCol="features",
                            handleInvalid="skip").transform(rows)
-    model = LinearRegression(featuresCol="features", labelCol="uvi", solver="normal", regParam=0.0,
+    model = LinearRegression(featuresCol="features", labelCol="uvi", weightCol="areas", solver="normal", regParam=0.0,
                              fitIntercept=True, standardization=False).fit(data)
     model.write().overwrite().save(model_path or fresh_dir(spark, "uvi_regression_model"))
     terms = [("intercept", float(model.intercept))] + [

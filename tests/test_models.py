@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from cityscope.plans.models import classifier_rows, score, train_classifier
-from cityscope.plans.yearly import uvi_regression
+from cityscope.plans.yearly import uvi_regression, uvi_yearly_index
 
 
 def test_classifier_held_out_accuracy(spark, sf001, scratch):
@@ -19,3 +19,14 @@ def test_regression_recovers_formula(spark, sf001, scratch):
     assert abs(coef["intercept"]) < 1e-6
     for term, value in [("population", 1e-4), ("temp", 1e-3), ("humidity", -5e-4), ("clouds", 2e-4)]:
         assert abs(coef[term] - value) <= 1e-6 * abs(value)
+
+
+def test_regression_reads_each_reading_once(spark, sf001, scratch, monkeypatch):
+    from pyspark.ml.regression import LinearRegression
+
+    seen, fit = [], LinearRegression.fit
+    monkeypatch.setattr(LinearRegression, "fit", lambda self, data: seen.append((data, self.getWeightCol())) or fit(self, data))
+    uvi_regression(spark, sf001, model_path=scratch + "/lr_once")
+    (data, weight), index = seen[0], uvi_yearly_index(spark, sf001).filter("uvi is not null")
+    assert data.count() == index.join(index.groupBy("region_code").agg({"osm_id": "min"}), "region_code").filter("osm_id = `min(osm_id)`").count()
+    assert data.agg({weight: "sum"}).first()[0] == index.count()
