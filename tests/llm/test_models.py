@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cityscope.llm import near_copies, subword_lm
+from cityscope.llm import near_copies, quality, subword_lm
 from cityscope.llm.fingerprints import changes, compared, fingerprint, likeness, paragraphs
 from cityscope.llm.mixing import mix_documents
 from cityscope.llm.near_copies import near_copy_groups
@@ -131,6 +131,15 @@ def test_quality_keeps_good_texts(spark):
     assert classify_documents(docs.limit(0), labels).count() == 0
 
 
+def test_every_trusted_text_teaches_the_model_or_sets_limits(spark, monkeypatch):
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("the cat sat on mat "), F.col("id") % 50).alias("text"), F.lit("en").alias("lang"))
+    learned, fit = [], quality.fit_trusted
+    monkeypatch.setattr(quality, "fit_trusted", lambda trusted, order: learned.append(trusted.count()) or fit(trusted, order))
+    judged = classify_documents(docs, docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")))
+    assert judged.filter("good").count() == 12_000
+    assert learned == [pytest.approx(6_000, rel=0.05)]
+
+
 def test_clean_texts_of_a_language_without_labels_stay(spark):
     draw = random.Random(8)
     text = lambda words: " ".join(draw.choice(words.split()) for _ in range(60))
