@@ -37,7 +37,9 @@ def classifier_rows(spark: SparkSession, root: str) -> DataFrame:
 def train_classifier(rows: DataFrame, model_path: str, seed: int = 7):
     """Fit the scaled logistic-regression pipeline on a seeded 80 % split and save it.
 
-    Returns ``(model, test_rows)``.
+    Rows that are alike in features and label, as a reading's are in all areas of its
+    region, are trained on once and count as often as they occur. Returns
+    ``(model, test_rows)``.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -46,12 +48,13 @@ def train_classifier(rows: DataFrame, model_path: str, seed: int = 7):
     data = rows.select("region_code", "year", "id", "dt", "osm_id", "high",
                        *[F.col(c).cast("double").alias(c) for c in CLASSIFIER_FEATURES])
     train, test = data.randomSplit([0.8, 0.2], seed=seed)
+    alike = train.groupBy("high", *CLASSIFIER_FEATURES).agg(F.count("*").cast("double").alias("times"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(CLASSIFIER_FEATURES), outputCol="raw_features", handleInvalid="skip"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="high", maxIter=200, regParam=0.0),
+        LogisticRegression(featuresCol="features", labelCol="high", weightCol="times", maxIter=200, regParam=0.0),
     ])
-    model = pipeline.fit(train)
+    model = pipeline.fit(materialize(alike, "classifier_training"))
     model.write().overwrite().save(model_path)
     return model, test
 

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from cityscope.plans.models import classifier_rows, score, train_classifier
+from cityscope.plans.models import CLASSIFIER_FEATURES, classifier_rows, score, train_classifier
 from cityscope.plans.yearly import uvi_regression, uvi_yearly_index
 
 
@@ -14,6 +14,20 @@ def test_classifier_held_out_accuracy(spark, sf001, scratch):
     assert n > 20 and correct / n >= 0.9
 
 
+def test_classifier_trains_on_alike_rows_once(spark, scratch, monkeypatch):
+    from pyspark.ml.classification import LogisticRegression
+
+    seen, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, data: seen.append(data) or fit(self, data))
+    reading, area = F.col("id") % 20, F.floor(F.col("id") / 20)
+    rows = spark.range(1000).select(
+        F.lit("LON").alias("region_code"), F.lit(2024).alias("year"), reading.alias("id"), F.lit(None).cast("timestamp").alias("dt"), area.alias("osm_id"),
+        (reading > 14).cast("double").alias("high"), *[(reading * k % 7 + reading).alias(c) for k, c in enumerate(CLASSIFIER_FEATURES)])
+    _, test = train_classifier(rows, scratch + "/alike")
+    assert seen[0].count() == 20
+    assert seen[0].agg({"times": "sum"}).first()[0] == 1000 - test.count()
+
+
 def test_regression_recovers_formula(spark, sf001, scratch):
     coef = dict(uvi_regression(spark, sf001, model_path=scratch + "/lr").collect())
     assert abs(coef["intercept"]) < 1e-6
