@@ -43,7 +43,7 @@ def yearly_index_job(spark: SparkSession, weather: str, census: str, boundaries:
     rows per spine year.
     """
     w, c, b = read_parquet(spark, weather), read_parquet(spark, census), read_parquet(spark, boundaries)
-    write_partitioned(yearly.uvi_yearly(w, c, b, seed_from_history), curated)
+    write_partitioned(yearly.uvi_yearly(w, c, b, seed_from_history), curated, clustered=True)
     out = read_parquet(spark, curated)
     counts = row_counts({"weather": w, "census": c, "boundaries": b, "yearly_index": out})
     spine = yearly.yearly_spine(yearly.mapped_readings(w), c, seed_from_history)

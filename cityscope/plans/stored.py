@@ -6,6 +6,7 @@ Every function takes the folder to write to; without one the table goes to the s
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,7 +59,7 @@ def uvi_grid_index(spark: SparkSession, root: str, path: str | None = None) -> D
 
 def uvi_yearly_index(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Replace the table of the yearly index, in a folder per region and year."""
-    return _stored(yearly.uvi_yearly_index(spark, root), path, write_partitioned)
+    return _stored(yearly.uvi_yearly_index(spark, root), path, partial(write_partitioned, clustered=True))
 
 
 def uvi_composite_index(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

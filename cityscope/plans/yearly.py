@@ -21,6 +21,9 @@ from cityscope.session import fresh_dir
 from cityscope.sinks.tables import export_query_csv, register_table, write_partitioned
 from cityscope.tables import materialize, read_table
 
+# Into so many parts the readings of a region and year are split, so that several tasks share a frequent one.
+READING_PARTS = 8
+
 # Weights of the yearly index terms, in the order they are added.
 YEARLY_WEIGHTS = (("population", 0.0001), ("temp", 0.001), ("humidity", -0.0005), ("clouds", 0.0002))
 
@@ -40,12 +43,16 @@ def scored_readings(weather: DataFrame, census: DataFrame, areas: DataFrame, see
     r = materialize(mapped_readings(weather), "mapped_readings")
     spine = yearly_spine(r, census, seed_from_history).select("region_code", "year", "population")
     uvi = weighted_score([(F.col(c), w) for c, w in YEARLY_WEIGHTS])
-    return join_region_year(r, spine, areas).withColumn("uvi", uvi)
+    # Clustered here, as the areas multiply the rows: shuffling the index itself would take far more.
+    # The number of partitions is given, or Spark would merge these small ones into a single task.
+    tasks = int(r.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = r.repartition(tasks, "region_code", "year", F.pmod(F.xxhash64("id", "dt"), F.lit(READING_PARTS)))
+    return join_region_year(clustered, spine, areas).withColumn("uvi", uvi)
 
 
 def uvi_yearly(weather: DataFrame, census: DataFrame, areas: DataFrame,
                seed_from_history: bool = False) -> DataFrame:
-    """The yearly index from clean weather rows, clean census rows and admin areas."""
+    """The yearly index from clean weather rows, clean census rows and admin areas, clustered by region and year."""
     return scored_readings(weather, census, mapped_areas(areas), seed_from_history).select(YEARLY_COLUMNS)
 
 
@@ -101,7 +108,7 @@ def validate_yearly_index(spark: SparkSession, root: str, fail: bool = False) ->
 
 def write_yearly_index(spark: SparkSession, root: str, path: str) -> str:
     """Overwrite the curated yearly index at ``path``, partitioned by region and year."""
-    return write_partitioned(uvi_yearly_index(spark, root), path, ("region_code", "year"))
+    return write_partitioned(uvi_yearly_index(spark, root), path, ("region_code", "year"), clustered=True)
 
 
 def profile_yearly_index(spark: SparkSession, root: str, show: bool = True) -> DataFrame:

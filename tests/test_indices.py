@@ -1,11 +1,13 @@
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
 
 from cityscope.operators.clean import clean_census, clean_weather
 from cityscope.plans.composite import uvi_composite
 from cityscope.plans.osm import uvi_grid
-from cityscope.plans.yearly import uvi_yearly
+from cityscope.plans.yearly import READING_PARTS, uvi_yearly
+from cityscope.sinks.tables import write_partitioned
 from tests.helpers import doc, raw_rows
 
 
@@ -34,6 +36,16 @@ def test_yearly_formula(spark):
     assert len(out) == 1 and math.isclose(out[0].uvi, 900.26, rel_tol=1e-12)
 
 
+def test_yearly_readings_of_a_frequent_city_are_shared_by_tasks_before_areas_repeat_them(spark, scratch):
+    w = weather(spark, [doc("London", epoch(2025) + i) for i in range(200)])
+    out = uvi_yearly(w, census(spark, [("LON", "2025", "9000000")]), areas(spark, ["London"] * 3))
+    tasks = out.groupBy(F.spark_partition_id()).count().count()
+    assert 1 < tasks <= READING_PARTS
+    stored = spark.read.parquet(write_partitioned(out, f"{scratch}/index", clustered=True))
+    assert len(stored.inputFiles()) == tasks  # written by the tasks that held them, without another shuffle
+    assert stored.count() == stored.select("dt", "osm_id").distinct().count() == 600
+
+
 def test_yearly_fill_and_leading_gap(spark):
     w = weather(spark, [doc("London", epoch(y)) for y in (2020, 2021, 2022, 2023)])
     c = census(spark, [("LON", "2021", "10"), ("LON", "2023", "30")])
