@@ -116,6 +116,19 @@ def test_scores_match_plain_counts(spark):
     assert score_documents(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_quality_model_learns_without_shuffling_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, "en", f"plain words number {k}") for k in range(40)], "doc_id long, lang string, text string")
+    plans, fit = [], quality.fit_trusted
+    monkeypatch.setattr(quality, "fit_trusted", lambda trusted, order: plans.append(trusted._jdf.queryExecution().toString()) or fit(trusted, order))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the labels were beyond Spark's own limit
+    try:
+        classify_documents(docs, docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def test_quality_keeps_good_texts(spark):
     draw = random.Random(4)
     good = lambda: " ".join(draw.choice(["the", "cat", "sat", "on", "a", "mat", "and", "slept"]) for _ in range(60))
