@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 WINDOW = 2048
 # Tokens that are packed together: enough windows for a good fit, and 16 MB of ids.
 POOL_TOKENS = 4_000_000
+PUNCTUATION = string.punctuation.encode()
 
 
 class OpenWindows:
@@ -109,52 +111,82 @@ class WordTokenizer:
     """Token ids of texts as packed little-endian 32-bit integers.
 
     For vocabularies that ignore case and split text at white space and between
-    letters and punctuation, so that a text's ids are its words' ids in a row;
-    each word's ids are remembered.
+    letters and punctuation, so that a text's ids are its words' ids in a row.
+    Words' ids are remembered. With ``limit`` words known, those that weren't used
+    since the last such time are forgotten, so memory stays bounded.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 200_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.special = sorted(x.content for x in self.tokenizer.get_added_tokens_decoder().values())
+        self.marks = [x.lower().encode() for x in self.special]
         self.gap = self.tokenizer.token_to_id(self.special[0])
+        # The tokens that end a run of letters, for vocabularies that mark them.
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.last[[k for x, k in vocabulary.items() if suffix and x.endswith(suffix)]] = True
         self.limit = limit
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
 
     def _split(self, text: str | None) -> list[bytes]:
         data = (text or "").encode()
+        lower = data.lower()
         # Special tokens are only recognised in their own case.
-        return (data if any(x in (text or "") for x in self.special) else data.lower()).split()
+        return (data if any(x in lower for x in self.marks) else lower).split()
 
     def _learn(self, words: set[bytes]) -> None:
-        """Tokenize new words, many in one call with a special token between them."""
-        plain, alone = [], []
+        """Tokenize new words, many in one call."""
+        letters, plain, alone = [], [], []
         for word in words:
-            (alone if any(x.encode() in word for x in self.special) else plain).append(word)
-        for word in alone:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            self.known[word] = np.array(ids, dtype="<u4").tobytes()
+            text = word.decode()
+            (letters if text.isalpha() else alone if any(x in text for x in self.special) else plain).append(text)
+        for text in alone:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            self.known[text.encode()] = np.array(ids, dtype="<u4").tobytes()
+        groups = [letters[at:at + 500] for at in range(0, len(letters), 500)]
+        for group, ids in zip(groups, self._encode(groups, " ")):
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) == len(group) and ends[-1] == len(ids):
+                self._keep(group, ids, ends, 0)
+            else:  # some letters become several characters in lower case, which can split a word
+                plain += group
         groups = [plain[at:at + 500] for at in range(0, len(plain), 500)]
-        texts = [self.special[0].join(word.decode() for word in group) for group in groups]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = np.array([*found.ids, self.gap], dtype="<u4")
-            data, at = ids.tobytes(), 0
-            for word, end in zip(group, np.flatnonzero(ids == self.gap).tolist()):
-                self.known[word] = data[at:4 * end]
-                at = 4 * end + 4
+        for group, ids in zip(groups, self._encode([[*group, ""] for group in groups], self.special[0])):
+            self._keep(group, ids, np.flatnonzero(ids == self.gap), 1)
+
+    def _encode(self, groups: list[list[str]], between: str) -> Iterator[np.ndarray]:
+        for found in self.tokenizer.encode_batch_fast([between.join(group) for group in groups], add_special_tokens=False):
+            yield np.array(found.ids, dtype="<u4")
+
+    def _keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
+        """Remember the ids of ``words``, which stand in a row with ``gap`` ids after each."""
+        data, at = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist()):
+            self.known[word.encode()] = data[at:end]
+            at = end + 4 * gap
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         split = [self._split(text) for text in texts]
         if len(self.known) > self.limit:
-            self.known = {}
+            self.before, self.known = self.known, {}
         new = set().union(*split).difference(self.known)
-        # A comma or full stop behind letters is a token of its own.
-        tails = {word for word in new if word[-1:] in (b",", b".") and word[:-1].decode().isalpha()}
-        self._learn((new - tails | {word[:-1] for word in tails} | {b",", b"."}).difference(self.known))
-        for word in tails:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+        again = new.intersection(self.before)
+        self.known.update(zip(again, map(self.before.__getitem__, again)))
+        new -= again
+        # Punctuation behind a letter is tokenized apart from it.
+        tails = {}
+        for word in new:
+            start = word.rstrip(PUNCTUATION)
+            if len(start) < len(word) and start[-1:].isalpha() and not any(x in word.lower() for x in self.marks):
+                tails[word] = start, word[len(start):]
+        self._learn(new.difference(tails).union(*tails.values()).difference(self.known))
+        for word, (start, tail) in tails.items():
+            self.known[word] = self.known[start] + self.known[tail]
         return [b"".join(map(self.known.__getitem__, found)) for found in split]
 
 

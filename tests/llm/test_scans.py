@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from cityscope.llm.packing import best_fit, pack_documents, pack_lengths
+from cityscope.llm.packing import WordTokenizer, best_fit, pack_documents, pack_lengths
 from cityscope.llm.preferences import format_preferences
 from cityscope.llm.secret_scan import BASE_KINDS, find_secrets, redact_secrets, secret_report
 from cityscope.llm.url_rules import judge_urls
@@ -147,3 +147,14 @@ def test_packing_keeps_every_token_once(spark):
         assert [p.offset for p in own] == [0, *np.cumsum([p.length for p in own])[:-1]] and sum(p.length for p in own) <= 2048
     assert pack_documents(docs.limit(0)).count() == 0
     assert zlib.crc32(pieces[0].ids) == spark.createDataFrame([(bytes(pieces[0].ids),)], "ids binary").select(F.crc32("ids")).first()[0]
+
+
+def test_tokenizer_learns_each_word_once(monkeypatch):
+    words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), limit=5)
+    learned, learn = [], words._learn
+    monkeypatch.setattr(words, "_learn", lambda new: (learned.append(sorted(new)), learn(new)))
+    for text in ("wander stray", "Wander!! stray?%", "wander roam ab1", "stray roam", "<|ENDOFTEXT|>", "İstanbul İ wander."):
+        ids = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.encode([text])[0], "<u4").tolist() == ids
+    assert learned[:4] == [[b"stray", b"wander"], [b"!!", b"?%"], [b"ab1", b"roam"], []]
+    assert len(words.known) + len(words.before) < 20
